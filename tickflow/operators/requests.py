@@ -46,13 +46,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, ticks: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, ticks: DataFrame | None = None, peaks: DataFrame | None = None) -> DataFrame:
     """One row per request with status ``ok``, ``no_data`` or ``invalid`` and the peak if ok.
 
+    Give either the curated ``ticks`` or their precomputed daily ``peaks``.
     Columns: :data:`ANSWER_COLUMNS`.
     """
     parsed = parse_requests(requests)
-    peaks = daily_peaks(ticks).select("base", "date", "peak", "peak_datetime")
+    if peaks is None:
+        peaks = daily_peaks(ticks)
+    peaks = peaks.select("base", "date", "peak", "peak_datetime")
     askable = parsed.where(F.col("valid") & (F.col("start_date") <= F.col("end_date"))).select(
         "request_id", "coin", "start_date", "end_date"
     )

@@ -17,7 +17,7 @@ from tickflow.functions.keys import data_key_parts
 from tickflow.functions.numbers import read_float
 from tickflow.functions.records import field_is_string, field_text, split_objects
 from tickflow.operators.curate import DEFAULT_COINS, curate_records
-from tickflow.operators.landing import landing_records, routable
+from tickflow.operators.landing import landing_records, routable, with_tick_fields
 
 
 def curate_objects(objects: DataFrame, coins: Iterable[str] = DEFAULT_COINS) -> DataFrame:
@@ -25,6 +25,12 @@ def curate_objects(objects: DataFrame, coins: Iterable[str] = DEFAULT_COINS) ->
     return curate_records(landing_records(objects, coins=list(coins)))
 
 
+def curate_landing_lines(lines: DataFrame, coins: Iterable[str] = DEFAULT_COINS) -> DataFrame:
+    """Landing JSON lines (``value`` plus folder keys) of the allowed coins to curated ticks."""
+    allowed = lines.where(F.col("currency").isin(list(coins)))
+    return curate_records(with_tick_fields(allowed, record_col="value"))
+
+
 def curation_counts(objects: DataFrame, coins: Iterable[str] = DEFAULT_COINS) -> DataFrame:
     """Row counts per curation stage, every stage present, in one pass over the objects.
 
