@@ -78,11 +78,13 @@ def utc_text(ts: Column, with_millis: bool = False, iso: bool = True) -> Column:
     p = utc_parts(ts)
     date_text = F.date_format(utc_date(ts), "yyyy-MM-dd")
     if iso:
-        return F.format_string("%sT%02d:%02d:%02dZ", date_text, p["hour"], p["minute"], p["second"])
-    millis = F.floor(F.pmod(_micros(ts), F.lit(1_000_000)) / F.lit(1000)).cast("int")
-    if with_millis:
-        return F.format_string("%s %02d:%02d:%02d.%03d", date_text, p["hour"], p["minute"], p["second"], millis)
-    return F.format_string("%s %02d:%02d:%02d", date_text, p["hour"], p["minute"], p["second"])
+        text = F.format_string("%sT%02d:%02d:%02dZ", date_text, p["hour"], p["minute"], p["second"])
+    elif with_millis:
+        millis = F.floor(F.pmod(_micros(ts), F.lit(1_000_000)) / F.lit(1000)).cast("int")
+        text = F.format_string("%s %02d:%02d:%02d.%03d", date_text, p["hour"], p["minute"], p["second"], millis)
+    else:
+        text = F.format_string("%s %02d:%02d:%02d", date_text, p["hour"], p["minute"], p["second"])
+    return F.when(ts.isNotNull(), text)
 
 
 def padded_utc_keys(ts: Column) -> dict[str, Column]:
