@@ -59,9 +59,20 @@ def _member_value(record: Column, name: str, value_pattern: str) -> Column:
     return F.regexp_extract(record, pattern, 1)
 
 
+# Parsing every tick field with one shared schema lets Spark evaluate
+# ``from_json`` once per record for all of them.
+TICK_SCHEMA = "amount STRING, base STRING, currency STRING, timestamp_utc STRING"
+_TICK_FIELDS = ("amount", "base", "currency", "timestamp_utc")
+
+
+def _decoded(record: Column, name: str) -> Column:
+    schema = TICK_SCHEMA if name in _TICK_FIELDS else f"`{name}` STRING"
+    return F.from_json(record, schema).getField(name)
+
+
 def field_is_string(record: Column, name: str) -> Column:
     """True when key ``name`` of the flat object ``record`` holds a JSON string."""
-    return _member_value(record, name, STRING) != F.lit("")
+    return _member_value(record, name, VALUE).startswith('"')
 
 
 def field_text(record: Column, name: str) -> Column:
@@ -72,7 +83,7 @@ def field_text(record: Column, name: str) -> Column:
     ``null`` gives null.
     """
     token = _member_value(record, name, VALUE)
-    decoded = F.from_json(record, f"`{name}` STRING").getField(name)
+    decoded = _decoded(record, name)
     return (
         F.when(token.startswith('"'), decoded)
         .when((token == F.lit("")) | (token == F.lit("null")), F.lit(None).cast("string"))

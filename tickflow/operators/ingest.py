@@ -125,39 +125,36 @@ def stage_counts(stream: DataFrame) -> DataFrame:
     """Row and byte counts of each ingest stage, in one pass over the stream.
 
     Stages: ``payloads``, ``records``, ``landed``, ``deaggregation_failed``
-    and ``routing_failed``; every stage appears, with 0 when empty.
+    and ``routing_failed``; every stage appears, with 0 when empty.  Each
+    payload expands to its records (or one empty row when it does not
+    split), every record is routed once, and one global aggregate sums it all.
     """
-    payloads = with_records(stream)
-    recs = F.col("records")
-    split = recs.isNotNull()
-    data_bytes = F.octet_length(F.col("data")).cast("long")
-
-    def sum_over(arr: Column, keep, size_of) -> Column:
-        kept = F.filter(arr, keep) if keep is not None else arr
-        return F.aggregate(kept, F.lit(0).cast("long"), lambda acc, r: acc + size_of(r).cast("long"))
-
-    def landed_bytes(r: Column) -> Column:
-        return F.octet_length(F.regexp_replace(r, r"[\r\n]", ""))
-
-    per_payload = payloads.select(
-        data_bytes.alias("payload_bytes"),
-        F.when(split, F.size(recs)).otherwise(0).cast("long").alias("n_records"),
-        F.when(split, sum_over(recs, None, F.octet_length)).otherwise(0).alias("record_bytes"),
-        F.when(split, F.size(F.filter(recs, route_ok))).otherwise(0).cast("long").alias("n_landed"),
-        F.when(split, sum_over(recs, route_ok, landed_bytes)).otherwise(0).alias("landed_bytes"),
-        F.when(split, sum_over(recs, lambda r: ~route_ok(r), F.octet_length)).otherwise(0).alias("failed_bytes"),
-        split.alias("split"),
+    rows = with_records(stream).select(
+        F.octet_length(F.col("data")).cast("long").alias("payload_bytes"),
+        F.col("records").isNull().alias("unsplit"),
+        F.posexplode_outer(F.col("records")).alias("pos", "record"),
+    )
+    is_record = F.col("record").isNotNull()
+    routed = route_ok(F.col("record"))
+    per_row = rows.select(
+        # count each payload once: on its first record, or on its only row when it does not split
+        F.when(F.col("pos").isNull() | (F.col("pos") == 0), F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(F.col("unsplit"), F.col("payload_bytes")).alias("unsplit_bytes"),
+        F.when(is_record, F.octet_length(F.col("record")).cast("long")).alias("record_bytes"),
+        F.when(is_record & routed, F.octet_length(F.regexp_replace(F.col("record"), r"[\r\n]", "")).cast("long"))
+        .alias("landed_bytes"),
+        F.when(is_record & ~routed, F.octet_length(F.col("record")).cast("long")).alias("failed_bytes"),
     )
-    totals = per_payload.agg(
-        F.count(F.lit(1)).alias("payloads"),
-        F.coalesce(F.sum("payload_bytes"), F.lit(0)).alias("payload_bytes"),
-        F.coalesce(F.sum("n_records"), F.lit(0)).alias("records"),
-        F.coalesce(F.sum("record_bytes"), F.lit(0)).alias("record_bytes"),
-        F.coalesce(F.sum("n_landed"), F.lit(0)).alias("landed"),
-        F.coalesce(F.sum("landed_bytes"), F.lit(0)).alias("landed_bytes"),
-        F.count_if(~F.col("split")).alias("unsplit"),
-        F.coalesce(F.sum(F.when(~F.col("split"), F.col("payload_bytes"))), F.lit(0)).alias("unsplit_bytes"),
-        F.coalesce(F.sum("failed_bytes"), F.lit(0)).alias("failed_bytes"),
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    totals = per_row.agg(
+        F.count("payload_bytes").alias("payloads"), total("payload_bytes").alias("payload_bytes"),
+        F.count("record_bytes").alias("records"), total("record_bytes").alias("record_bytes"),
+        F.count("landed_bytes").alias("landed"), total("landed_bytes").alias("landed_bytes"),
+        F.count("unsplit_bytes").alias("unsplit"), total("unsplit_bytes").alias("unsplit_bytes"),
+        F.count("failed_bytes").alias("failed"), total("failed_bytes").alias("failed_bytes"),
     )
     return totals.select(
         F.expr(
@@ -166,7 +163,7 @@ def stage_counts(stream: DataFrame) -> DataFrame:
             " 'records', records, record_bytes,"
             " 'landed', landed, landed_bytes,"
             f" '{DEAGGREGATION_FAILED}', unsplit, unsplit_bytes,"
-            f" '{ROUTING_FAILED}', records - landed, failed_bytes)"
+            f" '{ROUTING_FAILED}', failed, failed_bytes)"
             " as (stage, row_count, bytes)"
         )
     ).select("stage", F.col("row_count").cast("long"), F.col("bytes").cast("long"))

@@ -56,18 +56,20 @@ def answer_requests(requests: DataFrame, ticks: DataFrame | None = None, peaks:
     if peaks is None:
         peaks = daily_peaks(ticks)
     peaks = peaks.select("base", "date", "peak", "peak_datetime")
-    askable = parsed.where(F.col("valid") & (F.col("start_date") <= F.col("end_date"))).select(
-        "request_id", "coin", "start_date", "end_date"
-    )
-    joined = askable.join(
+    askable = F.col("valid") & (F.col("start_date") <= F.col("end_date"))
+    # a left join keeps every request; only askable ones meet the daily peaks of their coin and range
+    joined = parsed.join(
         peaks,
-        (askable["coin"] == peaks["base"]) & peaks["date"].between(askable["start_date"], askable["end_date"]),
-        "inner",
+        askable & (parsed["coin"] == peaks["base"]) & peaks["date"].between(parsed["start_date"], parsed["end_date"]),
+        "left",
     )
-    best = joined.groupBy("request_id").agg(
-        F.min(F.struct((-F.col("peak")).alias("neg_amount"), F.col("peak_datetime").alias("datetime"))).alias("best")
+    best = F.min(
+        F.when(
+            F.col("peak").isNotNull(),
+            F.struct((-F.col("peak")).alias("neg_amount"), F.col("peak_datetime").alias("datetime")),
+        )
     )
-    answered = parsed.join(best, "request_id", "left")
+    answered = joined.groupBy("request_id", "coin", "start_date", "end_date", "valid").agg(best.alias("best"))
     status = (
         F.when(~F.col("valid"), F.lit(INVALID))
         .when(F.col("best").isNull(), F.lit(NO_DATA))
