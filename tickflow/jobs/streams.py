@@ -25,7 +25,7 @@ from tickflow.operators.peaks import daily_peaks
 from tickflow.operators.requests import ANSWER_COLUMNS, answer_requests
 from tickflow.plans.curate import curate_landing_lines, curate_objects
 from tickflow.session import run_folder
-from tickflow.sources.curated import read_curated, register_table
+from tickflow.sources.curated import create_table, read_curated, sync_partitions
 from tickflow.sources.notifications import notified_keys
 from tickflow.sources.outputs import ANSWER_SCHEMA, read_outbox
 from tickflow.sources.stream import ENVELOPE, consume
@@ -121,8 +121,9 @@ def curate_into_table(
 ) -> str:
     """Curate a stream of objects into ``<root>/curated`` and register it as ``table``."""
     table_dir = f"{root}/curated"
+    create_table(spark, table, table_dir)
     await_all(start_curate(curate_objects(objects, coins), table_dir, f"{root}/_checkpoints/curate"))
-    register_table(spark, table, table_dir)
+    sync_partitions(spark, table)
     return table_dir
 
 
@@ -210,8 +211,9 @@ def quotes_to_answers(spark: SparkSession, data_dir: str, coins: Iterable[str] =
     landing, _ = run_ingest(consume(spark, stream_dir), root)
     lines = spark.readStream.format("text").schema(LANDING_SCHEMA).load(landing)
     table_dir = f"{root}/curated"
+    create_table(spark, DEFAULT_TABLE, table_dir)
     await_all(start_curate(curate_landing_lines(lines, coins), table_dir, f"{root}/_checkpoints/curate"))
-    register_table(spark, DEFAULT_TABLE, table_dir)
+    sync_partitions(spark, DEFAULT_TABLE)
     return answer_requests(read_table(spark, data_dir, "price_requests"), spark.table(DEFAULT_TABLE))
 
 

@@ -64,3 +64,18 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of job ``name`` under :func:`work_root`."""
     return f"{work_root(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width, used to spread partitioned writes over tasks."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_folder(frame, columns):
+    """Hash-partition ``frame`` on the folder columns of a partitioned write.
+
+    Each task then writes whole folders (one file per folder and write),
+    and the write runs on as many tasks as the session's shuffle width,
+    which adaptive execution does not shrink.
+    """
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *columns)

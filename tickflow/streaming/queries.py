@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators import ingest
 from tickflow.operators.curate import CURATED_COLUMNS, PARTITION_COLUMNS
+from tickflow.session import by_folder
 from tickflow.sources.zones import check_apart
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -35,11 +36,17 @@ def start_sink(
     name: str | None = None,
     max_records_per_file: int | None = None,
 ) -> StreamingQuery:
-    """Append ``frame`` to the file sink at ``path`` with its own checkpoint."""
+    """Append ``frame`` to the file sink at ``path`` with its own checkpoint.
+
+    With ``partition_by``, rows are hash-partitioned on the folder columns
+    first, so each task writes whole folders.
+    """
+    partition_by = list(partition_by)
+    if partition_by:
+        frame = by_folder(frame, partition_by)
     writer = frame.writeStream.format(fmt).outputMode("append").option("path", path).option(
         "checkpointLocation", checkpoint
     )
-    partition_by = list(partition_by)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
