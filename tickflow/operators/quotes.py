@@ -98,12 +98,12 @@ def spot_snapshot(
     # 3. inside polled buckets, the running latest quote up to each poll
     in_bucket = q.join(polled, ["pair", "bucket"], "left_semi").select(
         "pair", "bucket", F.col("quote_ts").alias("ts"), F.lit(0).alias("kind"), "quote_id",
-        quote.alias("quote"), F.lit(None).cast("bigint").alias("poll_id"),
+        quote.alias("quote"), F.lit(None).cast("bigint").alias("poll_id"), F.lit(None).cast("string").alias("base"),
     )
     poll_rows = wanted.select(
         "pair", "bucket", F.col("poll_ts").alias("ts"), F.lit(1).alias("kind"),
         F.lit(None).cast("bigint").alias("quote_id"), F.lit(None).cast(in_bucket.schema["quote"].dataType).alias("quote"),
-        "poll_id",
+        "poll_id", "base",
     )
     running = Window.partitionBy("pair", "bucket").orderBy("ts", "kind", "quote_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -112,15 +112,13 @@ def spot_snapshot(
         in_bucket.unionByName(poll_rows)
         .withColumn("latest", F.last("quote", ignorenulls=True).over(running))
         .where(F.col("kind") == 1)
-        .select("pair", "bucket", "poll_id", "latest")
+        .select("pair", "bucket", "poll_id", "base", "latest")
     )
     chosen = matched.join(carry, ["pair", "bucket"], "left").withColumn(
         "q", F.coalesce(F.col("latest"), F.col("carry"))
     )
-    return (
-        chosen.where(F.col("q").isNotNull())
-        .join(wanted.select("poll_id", "pair", "base").distinct(), ["poll_id", "pair"])
-        .select("poll_id", "base", "pair", "q.quote_id", "q.quote_ts", "q.amount")
+    return chosen.where(F.col("q").isNotNull()).select(
+        "poll_id", "base", "pair", "q.quote_id", "q.quote_ts", "q.amount"
     )
 
 
