@@ -87,28 +87,22 @@ def dead_letters(stream: DataFrame) -> DataFrame:
 
     Columns: ``partition_key, arrival_ts, error_type, year, month, day,
     hour, data``; ``data`` is the whole payload, or the failed object's text
-    exactly as it appeared.
+    exactly as it appeared.  One pass: each payload expands to its objects
+    (or to one row when it does not split), and each object is routed once.
     """
-    payloads = with_records(stream)
-    keys = _arrival_keys()
-    failed_payloads = payloads.where(F.col("records").isNull()).select(
-        "partition_key",
-        "arrival_ts",
-        F.lit(DEAGGREGATION_FAILED).alias("error_type"),
-        *[keys[k].alias(k) for k in ("year", "month", "day", "hour")],
-        "data",
-    )
-    records = payloads.select(
-        "partition_key", "arrival_ts", F.explode(F.col("records")).alias("record")
+    rows = with_records(stream).select(
+        "partition_key", "arrival_ts", "data", F.explode_outer(F.col("records")).alias("record")
     )
-    failed_records = records.where(~route_ok(F.col("record"))).select(
+    unsplit = F.col("record").isNull()
+    failed = rows.where(unsplit | ~route_ok(F.col("record")))
+    keys = _arrival_keys()
+    return failed.select(
         "partition_key",
         "arrival_ts",
-        F.lit(ROUTING_FAILED).alias("error_type"),
+        F.when(unsplit, F.lit(DEAGGREGATION_FAILED)).otherwise(F.lit(ROUTING_FAILED)).alias("error_type"),
         *[keys[k].alias(k) for k in ("year", "month", "day", "hour")],
-        F.encode(F.col("record"), "UTF-8").alias("data"),
+        F.when(unsplit, F.col("data")).otherwise(F.encode(F.col("record"), "UTF-8")).alias("data"),
     )
-    return failed_payloads.unionByName(failed_records)
 
 
 def late_ticks(stream: DataFrame) -> DataFrame:
