@@ -48,6 +48,7 @@ def test_incremental_curation_is_grouping_independent(spark, tmp_path):
         ("currency=WBTC/year=2024/month=01/day=01/c", tick("WBTC", "2024-01-01T01:00:00Z", "3")),
         ("currency=XRP/year=2023/month=12/day=31/d", tick("XRP", "2023-12-31T23:00:00Z", "n/a")),
         ("errors/year=2024/month=01/day=01/hour=00/x/e", "{}"),
+        ("currency=BTC/year=2024/month=1/day=01/f", tick("BTC", "2024-01-01T02:00:00Z", "4")),
     ]
     schema = "object_key string, body string, size_bytes bigint, last_modified timestamp"
     rows = [(k, b, len(b), dt.datetime(2024, 1, 1)) for k, b in bodies]

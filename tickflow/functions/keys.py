@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Data objects: currency=<coin>/year=<y>/month=<m>/day=<d>/<name>
 DATA_KEY = r"^currency=([^/]*)/year=([^/]*)/month=([^/]*)/day=([^/]*)/([^/]+)$"
+# Data objects the curation reads: the date folders are yyyy, MM and dd.
+CURATED_DATA_KEY = r"^currency=([^/]*)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/([^/]+)$"
 # Delivery-failure objects: errors/year=<y>/month=<m>/day=<d>/hour=<h>/<error type>/<name>
 ERROR_KEY = r"^errors/year=([^/]*)/month=([^/]*)/day=([^/]*)/hour=([^/]*)/([^/]+)/([^/]+)$"
 
@@ -16,11 +18,11 @@ def url_decode_or_keep(key: Column) -> Column:
     return F.coalesce(F.try_url_decode(key), key)
 
 
-def data_key_parts(key: Column) -> dict[str, Column]:
+def data_key_parts(key: Column, pattern: str = DATA_KEY) -> dict[str, Column]:
     """Folder values of a data object key, all null when the key is not one."""
-    is_data = key.rlike(DATA_KEY)
+    is_data = key.rlike(pattern)
     names = ["currency", "year", "month", "day", "name"]
-    return {n: F.when(is_data, F.regexp_extract(key, DATA_KEY, i + 1)) for i, n in enumerate(names)}
+    return {n: F.when(is_data, F.regexp_extract(key, pattern, i + 1)) for i, n in enumerate(names)}
 
 
 def error_key_parts(key: Column) -> dict[str, Column]:

@@ -4,7 +4,7 @@ WITH objects AS (
          substr(split_part(object_key, '/', 1), 10) AS currency, substr(split_part(object_key, '/', 2), 6) AS year,
          substr(split_part(object_key, '/', 3), 7) AS month, substr(split_part(object_key, '/', 4), 5) AS day
   FROM landed_objects
-  WHERE substr(split_part(object_key, '/', 1), 10) IN ('BTC', 'ETH', 'XRP') AND regexp_full_match(object_key, 'currency=[^/]*/year=[^/]*/month=[^/]*/day=[^/]*/[^/]+')
+  WHERE substr(split_part(object_key, '/', 1), 10) IN ('BTC', 'ETH', 'XRP') AND regexp_full_match(object_key, 'currency=[^/]*/year=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2}/[^/]+')
 ), split AS (
   SELECT *, CASE WHEN regexp_full_match(body, '[ \t\r\n]*(?:\{[ \t\r\n]*(?:"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*"[ \t\r\n]*:[ \t\r\n]*(?:"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)[ \t\r\n]*(?:,[ \t\r\n]*"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*"[ \t\r\n]*:[ \t\r\n]*(?:"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)[ \t\r\n]*)*)?\}[ \t\r\n]*)+') THEN regexp_extract_all(body, '\{[ \t\r\n]*(?:"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*"[ \t\r\n]*:[ \t\r\n]*(?:"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)[ \t\r\n]*(?:,[ \t\r\n]*"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*"[ \t\r\n]*:[ \t\r\n]*(?:"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)[ \t\r\n]*)*)?\}') END AS recs FROM objects
 ), records AS (

@@ -16,16 +16,19 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.keys import data_key_parts, error_key_parts
+from tickflow.functions.keys import CURATED_DATA_KEY, DATA_KEY, data_key_parts, error_key_parts
 from tickflow.functions.records import field_is_string, field_text, split_objects
 from tickflow.functions.times import exact_utc_instant
 
 TICK_FIELDS = ("amount", "base", "currency", "timestamp_utc")
 
 
-def data_objects(objects: DataFrame, key_col: str = "object_key") -> DataFrame:
-    """Data objects only, with their folder values ``currency, year, month, day`` as written."""
-    parts = data_key_parts(F.col(key_col))
+def data_objects(objects: DataFrame, key_col: str = "object_key", strict_dates: bool = False) -> DataFrame:
+    """Data objects only, with their folder values ``currency, year, month, day`` as written.
+
+    With ``strict_dates`` the date folders must be ``yyyy``, ``MM`` and ``dd``.
+    """
+    parts = data_key_parts(F.col(key_col), CURATED_DATA_KEY if strict_dates else DATA_KEY)
     return objects.withColumns({k: parts[k] for k in ("currency", "year", "month", "day")}).where(
         parts["name"].isNotNull()
     )
@@ -55,7 +58,9 @@ def with_tick_fields(records: DataFrame, record_col: str = "record", prefix: str
     return records.withColumns(cols)
 
 
-def landing_records(objects: DataFrame, coins: Iterable[str] | None = None) -> DataFrame:
+def landing_records(
+    objects: DataFrame, coins: Iterable[str] | None = None, strict_dates: bool = False
+) -> DataFrame:
     """Every tick record of the data objects, with folder values and tick fields as text.
 
     ``coins`` keeps only objects whose folder value equals one of them
@@ -63,7 +68,7 @@ def landing_records(objects: DataFrame, coins: Iterable[str] | None = None) -> D
     record_index, currency, year, month, day, amount, base, payload_currency,
     timestamp_utc`` plus ``record`` and ``base_is_string``.
     """
-    data = data_objects(objects)
+    data = data_objects(objects, strict_dates=strict_dates)
     if coins is not None:
         data = data.where(F.col("currency").isin(list(coins)))
     records = split_bodies(data, keep=["object_key", "currency", "year", "month", "day"])

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.keys import data_key_parts
+from tickflow.functions.keys import CURATED_DATA_KEY, data_key_parts
 from tickflow.functions.numbers import read_float
 from tickflow.functions.records import field_is_string, field_text, split_objects
 from tickflow.operators.curate import DEFAULT_COINS, curate_records
@@ -21,8 +21,11 @@ from tickflow.operators.landing import landing_records, routable, with_tick_fiel
 
 
 def curate_objects(objects: DataFrame, coins: Iterable[str] = DEFAULT_COINS) -> DataFrame:
-    """Objects ``(object_key, body)`` to curated ticks of the allowed coins."""
-    return curate_records(landing_records(objects, coins=list(coins)))
+    """Objects ``(object_key, body)`` to curated ticks of the allowed coins.
+
+    Only keys ``currency=<coin>/year=yyyy/month=MM/day=dd/<name>`` are read.
+    """
+    return curate_records(landing_records(objects, coins=list(coins), strict_dates=True))
 
 
 def curate_landing_lines(lines: DataFrame, coins: Iterable[str] = DEFAULT_COINS) -> DataFrame:
@@ -40,7 +43,8 @@ def curation_counts(objects: DataFrame, coins: Iterable[str] = DEFAULT_COINS) ->
     aggregate.
     """
     coins = list(coins)
-    read = F.coalesce(data_key_parts(F.col("object_key"))["currency"].isin(coins), F.lit(False))
+    folder = data_key_parts(F.col("object_key"), CURATED_DATA_KEY)["currency"]
+    read = F.coalesce(folder.isin(coins), F.lit(False))
     recs = F.col("recs")
 
     def ok(r: Column) -> Column:
