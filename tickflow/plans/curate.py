@@ -54,12 +54,12 @@ def curation_counts(objects: DataFrame, coins: Iterable[str] = DEFAULT_COINS) ->
         return read_float(field_text(r, "amount"))
 
     def count(cond) -> Column:
-        return F.coalesce(F.size(F.filter(recs, cond)), F.lit(0))
+        return F.when(recs.isNull(), F.lit(0)).otherwise(F.size(F.filter(recs, cond)))
 
     per_object = objects.select(read.alias("read"), F.when(read, split_objects(F.col("body"))).alias("recs")).select(
         "read",
         recs.isNull().alias("unsplit"),
-        F.coalesce(F.size(recs), F.lit(0)).alias("records"),
+        F.when(recs.isNull(), F.lit(0)).otherwise(F.size(recs)).alias("records"),
         count(ok).alias("written"),
         count(lambda r: ok(r) & price(r).isNull()).alias("null_amount"),
         count(lambda r: ok(r) & F.isnan(price(r))).alias("nan_amount"),
