@@ -77,11 +77,15 @@ def curated_rewrite(spark, data_dir, table: str = DEFAULT_TABLE):
 
 
 def catalog_sync(spark, data_dir, table: str = DEFAULT_TABLE):
-    """Register the curated table's partitions and list each with its row count."""
+    """Register the curated table's partitions and list each with its row count.
+
+    The counts are read from the table folder with one parallel listing;
+    the catalog entry then lists the same partitions.
+    """
     table_dir = f"{run_folder(spark, 'catalog_sync')}/{table}"
     append_curated(_ticks(spark, data_dir), table_dir)
     register_table(spark, table, table_dir)
-    return spark.table(table).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
+    return read_curated(spark, table_dir).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def table_query(

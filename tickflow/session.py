@@ -71,11 +71,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def by_folder(frame, columns):
+def by_folder(frame, columns, files_per_folder: int = 1):
     """Hash-partition ``frame`` on the folder columns of a partitioned write.
 
     Each task then writes whole folders (one file per folder and write),
     and the write runs on as many tasks as the session's shuffle width,
-    which adaptive execution does not shrink.
+    which adaptive execution does not shrink.  ``files_per_folder`` > 1
+    spreads every folder over that many tasks by a hash of the whole row,
+    for folders too large for one task (a hot coin's day, for example).
     """
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *columns)
+    from pyspark.sql import functions as F
+
+    width = shuffle_partitions(frame.sparkSession)
+    if files_per_folder <= 1:
+        return frame.repartition(width, *columns)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in frame.columns]), F.lit(files_per_folder))
+    return frame.repartition(width, *[F.col(c) for c in columns], salt)

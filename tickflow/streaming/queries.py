@@ -35,15 +35,18 @@ def start_sink(
     trigger: dict | None = None,
     name: str | None = None,
     max_records_per_file: int | None = None,
+    files_per_folder: int = 1,
 ) -> StreamingQuery:
     """Append ``frame`` to the file sink at ``path`` with its own checkpoint.
 
     With ``partition_by``, rows are hash-partitioned on the folder columns
-    first, so each task writes whole folders.
+    first, so each task writes whole folders (or ``files_per_folder``
+    shares of each).  A micro-batch bounds how much one folder receives
+    per trigger; bound it further with ``maxFilesPerTrigger`` on the source.
     """
     partition_by = list(partition_by)
     if partition_by:
-        frame = by_folder(frame, partition_by)
+        frame = by_folder(frame, partition_by, files_per_folder)
     writer = frame.writeStream.format(fmt).outputMode("append").option("path", path).option(
         "checkpointLocation", checkpoint
     )
