@@ -143,3 +143,14 @@ def test_url_decode_keeps_malformed_keys(spark):
     keys = ["currency%3DBTC/a+b", "a%zz", "x%E2%82%AC", "trail%", "plain"]
     got = [r.k for r in one_col(spark, keys).select(url_decode_or_keep(F.col("v")).alias("k")).collect()]
     assert got == ["currency=BTC/a b", "a%zz", "x€", "trail%", "plain"]
+
+
+def test_repeated_keys_use_the_first_member(spark):
+    recs = ['{"base": "BTC", "base": "ETH"}', '{"base": 5, "base": "ETH"}', '{"base": "B\\"C", "x": "\\u00e9"}']
+    rows = one_col(spark, recs).select(
+        field_text(F.col("v"), "base").alias("base"),
+        field_is_string(F.col("v"), "base").alias("is_string"),
+        field_text(F.col("v"), "x").alias("x"),
+    ).collect()
+    assert [(r.base, r.is_string) for r in rows] == [("BTC", True), ("5", False), ('B"C', True)]
+    assert rows[2].x == "é"

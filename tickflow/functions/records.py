@@ -9,8 +9,9 @@ expression that follows the JSON grammar for flat objects; braces, quotes
 and escapes inside strings do not end an object.  Every quantifier is
 possessive, so matching is linear and never backtracks.
 
-Field values are taken as text: strings are decoded by ``from_json`` and
-numbers keep their exact JSON text (``28000.50`` stays ``28000.50``).
+Field values are taken as text from the first member with the key: strings
+are decoded (``from_json`` resolves escapes, only where a backslash occurs)
+and numbers keep their exact JSON text (``28000.50`` stays ``28000.50``).
 """
 
 from __future__ import annotations
@@ -59,15 +60,11 @@ def _member_value(record: Column, name: str, value_pattern: str) -> Column:
     return F.regexp_extract(record, pattern, 1)
 
 
-# Parsing every tick field with one shared schema lets Spark evaluate
-# ``from_json`` once per record for all of them.
-TICK_SCHEMA = "amount STRING, base STRING, currency STRING, timestamp_utc STRING"
-_TICK_FIELDS = ("amount", "base", "currency", "timestamp_utc")
-
-
-def _decoded(record: Column, name: str) -> Column:
-    schema = TICK_SCHEMA if name in _TICK_FIELDS else f"`{name}` STRING"
-    return F.from_json(record, schema).getField(name)
+def _decode_string(token: Column) -> Column:
+    """The text of a JSON string token; escapes are resolved only where present."""
+    plain = token.substr(F.lit(2), F.length(token) - F.lit(2))
+    escaped = F.from_json(F.concat(F.lit('{"v":'), token, F.lit("}")), "v STRING").getField("v")
+    return F.when(token.contains("\\"), escaped).otherwise(plain)
 
 
 def field_is_string(record: Column, name: str) -> Column:
@@ -83,9 +80,8 @@ def field_text(record: Column, name: str) -> Column:
     ``null`` gives null.
     """
     token = _member_value(record, name, VALUE)
-    decoded = _decoded(record, name)
     return (
-        F.when(token.startswith('"'), decoded)
+        F.when(token.startswith('"'), _decode_string(token))
         .when((token == F.lit("")) | (token == F.lit("null")), F.lit(None).cast("string"))
         .otherwise(token)
     )
