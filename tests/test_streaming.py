@@ -6,7 +6,7 @@ from tickflow.plans.curate import curate_objects
 from tickflow.plans.incremental import curate_increment, table_rows
 from tickflow.sources.stream import consume
 from tickflow.sources.zones import read_dead_letters, read_landing
-from tickflow.streaming.queries import await_all, start_dead_letters, start_landing
+from tickflow.streaming.queries import await_all, observed_totals, start_dead_letters, start_landing
 
 
 def tick(base, ts, amount):
@@ -41,6 +41,20 @@ def test_ingest_restarts(spark, tmp_path):
     assert days == {("BTC", "05"), ("ETH", "31")}
 
 
+def test_ingest_reports_observed_metrics(spark, tmp_path):
+    root = str(tmp_path)
+    write_stream(spark, f"{root}/stream", [tick("BTC", "2024-01-05T10:00:00Z", "1") * 2, "ping"])
+    stream = consume(spark, f"{root}/stream")
+    queries = [
+        start_landing(stream, f"{root}/landing", f"{root}/ck/landing"),
+        start_dead_letters(stream, f"{root}/errors", f"{root}/ck/errors"),
+    ]
+    await_all(*queries)
+    totals = observed_totals(queries)
+    assert totals["landed"]["rows"] == 2 and totals["dead_letters"]["rows"] == 1
+    assert totals["dead_letters"]["bytes"] == 4
+
+
 def test_incremental_curation_is_grouping_independent(spark, tmp_path):
     bodies = [
         ("currency=BTC/year=2024/month=01/day=01/a", tick("BTC", "2024-01-01T00:00:00Z", "1") * 2),

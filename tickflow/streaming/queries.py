@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators import ingest
@@ -67,12 +68,29 @@ def await_all(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
 
 
+def observed_totals(queries: Iterable[StreamingQuery]) -> dict[str, dict[str, int]]:
+    """Rows and bytes each query observed, summed over its recent micro-batches."""
+    totals: dict[str, dict[str, int]] = {}
+    for q in queries:
+        for progress in q.recentProgress:
+            for name, row in (progress.observedMetrics or {}).items():
+                acc = totals.setdefault(name, {})
+                for key, value in row.asDict().items():
+                    acc[key] = acc.get(key, 0) + int(value or 0)
+    return totals
+
+
 def start_landing(
     stream: DataFrame, landing_root: str, checkpoint: str, trigger: dict | None = None,
     max_records_per_file: int | None = None,
 ) -> StreamingQuery:
-    """Land routed ticks of a record stream as JSON lines by coin and event date."""
-    lines = ingest.landing_lines(ingest.routing_keys(ingest.deaggregate(stream)))
+    """Land routed ticks of a record stream as JSON lines by coin and event date.
+
+    Each micro-batch reports ``landed`` rows and bytes in its progress.
+    """
+    lines = ingest.landing_lines(ingest.routing_keys(ingest.deaggregate(stream))).observe(
+        "landed", F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("value")).alias("bytes")
+    )
     return start_sink(
         lines, landing_root, checkpoint, fmt="text", partition_by=ingest.LANDING_PARTITIONS, trigger=trigger,
         max_records_per_file=max_records_per_file,
@@ -82,11 +100,17 @@ def start_landing(
 def start_dead_letters(
     stream: DataFrame, errors_root: str, checkpoint: str, landing_root: str | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
-    """File the stream's rejects by arrival hour and error type."""
+    """File the stream's rejects by arrival hour and error type.
+
+    Each micro-batch reports ``dead_letters`` rows and bytes in its progress.
+    """
     if landing_root is not None:
         check_apart(landing_root, errors_root)
+    letters = ingest.dead_letters(stream).observe(
+        "dead_letters", F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("data")).alias("bytes")
+    )
     return start_sink(
-        ingest.dead_letters(stream), errors_root, checkpoint, partition_by=ingest.DEAD_LETTER_PARTITIONS,
+        letters, errors_root, checkpoint, partition_by=ingest.DEAD_LETTER_PARTITIONS,
         trigger=trigger,
     )
 
