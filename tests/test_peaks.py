@@ -132,3 +132,12 @@ def test_requests(spark, ticks):
     }
     valid = {r.request_id: r.valid for r in parse_requests(requests).collect()}
     assert valid[6] is True and valid[9] is False
+
+
+def test_scope_and_tie_modes(ticks):
+    args = (ticks, "BTC", "2024-01-01", "2024-01-02")
+    assert times(peaks.max_price(*args, ties="all")) == times(peaks.max_price_all_ties(*args))
+    assert times(peaks.max_price(*args, scope="table", ties="all")) == times(peaks.peak_semi_join(*args))
+    assert times(peaks.max_price(*args, scope="table")) == ["2023-12-31 23:59:59"]
+    with pytest.raises(ValueError):
+        peaks.max_price(*args, scope="everything")

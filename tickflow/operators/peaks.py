@@ -76,11 +76,25 @@ def range_max(ticks: DataFrame, coin: str, start_date, end_date, **kw) -> DataFr
     return rows.agg(F.max(F.when(valid_amount(F.col("amount")), F.col("amount"))).alias("max_amount"))
 
 
-def max_price(ticks: DataFrame, coin: str, start_date, end_date, **kw) -> DataFrame:
-    """One row ``(datetime, amount)``: the peak and its earliest time; none if nothing counts.
+def max_price(
+    ticks: DataFrame, coin: str, start_date, end_date, scope: str = "range", ties: str = "first", **kw
+) -> DataFrame:
+    """``(datetime, amount)`` of the coin's peak price in the inclusive date range.
 
-    Planned as a top-1 (``TakeOrderedAndProject``): one pruned scan, no shuffle.
+    ``scope="range"`` matches the peak within the coin's range;
+    ``scope="table"`` matches it against every row of the table.
+    ``ties="first"`` keeps the earliest time; ``ties="all"`` every row at the
+    peak.  The default is planned as a top-1 (``TakeOrderedAndProject``):
+    one pruned scan, no shuffle.  No counted price gives no rows.
     """
+    if (scope, ties) == ("range", "all"):
+        return max_price_all_ties(ticks, coin, start_date, end_date, **kw)
+    if (scope, ties) == ("table", "all"):
+        return peak_semi_join(ticks, coin, start_date, end_date, **kw)
+    if (scope, ties) == ("table", "first"):
+        return max_price_table_scope(ticks, coin, start_date, end_date, **kw)
+    if (scope, ties) != ("range", "first"):
+        raise ValueError(f"scope must be 'range' or 'table' and ties 'first' or 'all', not {scope!r}, {ties!r}")
     rows = coin_date_filter(ticks, coin, start_date, end_date, **kw).where(valid_amount(F.col("amount")))
     return rows.select("datetime", "amount").orderBy(F.col("amount").desc(), F.col("datetime").asc()).limit(1)
 
