@@ -75,3 +75,9 @@ def test_table_query_binds_parameters(spark, medium_dir):
     assert rows and all(r.base == "BTC" for r in rows)
     with pytest.raises(ValueError):
         curated.table_query(spark, medium_dir, args={"start_date": "2024-02-30"})
+
+
+def test_table_query_leaves_the_catalog_name_free(spark, small_dir):
+    curated.table_query(spark, small_dir).collect()
+    rows = streams.landing_answers(spark, small_dir)
+    assert rows.count() == spark.read.parquet(f"{small_dir}/price_requests.parquet").count()

@@ -96,10 +96,14 @@ def table_query(
         "WHERE base = :coin AND date BETWEEN :start_date AND :end_date GROUP BY base, date"
     ),
     args: dict | None = None,
-    table: str = DEFAULT_TABLE,
+    view: str = "curated_ticks_input",
 ):
-    """Run ad hoc SQL over the curated table by name with bound parameters (never pasted text)."""
-    view = f"{table}"
+    """Run ad hoc SQL over the curated ticks by name with bound parameters (never pasted text).
+
+    The input table is registered as the temporary view ``view``, kept apart
+    from the catalog table the curation jobs register, and the SQL names it
+    through the bound ``:table`` parameter.
+    """
     _ticks(spark, data_dir).createOrReplaceTempView(view)
     bound = {"table": view, "coin": DEFAULT_COIN, "start_date": DEFAULT_START, "end_date": DEFAULT_END}
     bound.update(args or {})
