@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.keys import CURATED_DATA_KEY, data_key_parts
@@ -38,37 +38,35 @@ def curation_counts(objects: DataFrame, coins: Iterable[str] = DEFAULT_COINS) ->
     """Row counts per curation stage, every stage present, in one pass over the objects.
 
     Stages: ``objects_read, objects_skipped, unsplit_objects, records,
-    left_out, written, null_amount, nan_amount``.  Per-object counts use
-    array functions, so the whole report is one scan and one global
-    aggregate.
+    left_out, written, null_amount, nan_amount``.  Each object expands to its
+    records (or one row when it is skipped or does not split), each record
+    is checked once, and one global aggregate counts everything.
     """
     coins = list(coins)
     folder = data_key_parts(F.col("object_key"), CURATED_DATA_KEY)["currency"]
     read = F.coalesce(folder.isin(coins), F.lit(False))
-    recs = F.col("recs")
-
-    def ok(r: Column) -> Column:
-        return routable(field_is_string(r, "base"), field_text(r, "timestamp_utc"))
-
-    def price(r: Column) -> Column:
-        return read_float(field_text(r, "amount"))
-
-    def count(cond) -> Column:
-        return F.when(recs.isNull(), F.lit(0)).otherwise(F.size(F.filter(recs, cond)))
-
-    per_object = objects.select(read.alias("read"), F.when(read, split_objects(F.col("body"))).alias("recs")).select(
+    rows = objects.select(read.alias("read"), F.when(read, split_objects(F.col("body"))).alias("recs")).select(
+        "read", F.col("recs").isNull().alias("unsplit"), F.posexplode_outer("recs").alias("pos", "record")
+    )
+    record = F.col("record")
+    ok = routable(field_is_string(record, "base"), field_text(record, "timestamp_utc"))
+    per_row = rows.select(
         "read",
-        recs.isNull().alias("unsplit"),
-        F.when(recs.isNull(), F.lit(0)).otherwise(F.size(recs)).alias("records"),
-        count(ok).alias("written"),
-        count(lambda r: ok(r) & price(r).isNull()).alias("null_amount"),
-        count(lambda r: ok(r) & F.isnan(price(r))).alias("nan_amount"),
+        "unsplit",
+        (F.col("pos").isNull() | (F.col("pos") == 0)).alias("first"),
+        record.isNotNull().alias("is_record"),
+        (record.isNotNull() & ok).alias("ok"),
+        read_float(field_text(record, "amount")).alias("amount"),
     )
-    totals = per_object.agg(
-        F.count_if("read").alias("objects_read"),
-        F.count_if(~F.col("read")).alias("objects_skipped"),
-        F.count_if(F.col("read") & F.col("unsplit")).alias("unsplit_objects"),
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("records", "written", "null_amount", "nan_amount")],
+    first, is_read, written = F.col("first"), F.col("read"), F.col("ok")
+    totals = per_row.agg(
+        F.count_if(first & is_read).alias("objects_read"),
+        F.count_if(first & ~is_read).alias("objects_skipped"),
+        F.count_if(first & is_read & F.col("unsplit")).alias("unsplit_objects"),
+        F.count_if("is_record").alias("records"),
+        F.count_if(written).alias("written"),
+        F.count_if(written & F.col("amount").isNull()).alias("null_amount"),
+        F.count_if(written & F.isnan("amount")).alias("nan_amount"),
     )
     return totals.select(
         F.expr(
