@@ -106,3 +106,12 @@ def test_encode_round_trip(spark):
         2: (None, "NOPAIR", None, "2024-01-01T00:00:00Z"),
         3: ('we"ird', "A", "B-C", "2024-01-01T00:00:00Z"),
     }
+
+
+def test_split_pair_on_any_column(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("BTC-USD",), ("A-B-C",), ("NOPAIR",), ("-X",)], "p string")
+    base, currency = qo.split_pair(F.col("p"))
+    got = [tuple(r) for r in df.select(base, currency).collect()]
+    assert got == [("BTC", "USD"), ("A", "B-C"), ("NOPAIR", None), ("", "X")]

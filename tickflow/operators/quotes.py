@@ -126,7 +126,7 @@ def split_pair(pair: Column) -> tuple[Column, Column]:
     """``(base, currency)`` of ``<base>-<currency>``; no hyphen gives the pair and null."""
     has_hyphen = F.instr(pair, "-") > 0
     base = F.when(has_hyphen, F.substring_index(pair, "-", 1)).otherwise(pair)
-    currency = F.when(has_hyphen, F.expr("substr(pair, instr(pair, '-') + 1)"))
+    currency = F.when(has_hyphen, F.substr(pair, F.instr(pair, "-") + F.lit(1)))
     return base, currency
 
 
