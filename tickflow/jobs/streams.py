@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.records import split_objects, valid_text
-from tickflow.jobs.notifications import ALERT_OUTPUT
+from tickflow.jobs.notifications import ALERT_OUTPUT, start_notification_alerts
 from tickflow.jobs.quotes import publish_snapshot
 from tickflow.operators.alerts import DEFAULT_COIN, DEFAULT_THRESHOLD, DEFAULT_UNIT, alerts
 from tickflow.operators.curate import DEFAULT_COINS
@@ -26,7 +26,6 @@ from tickflow.operators.requests import ANSWER_COLUMNS, answer_requests
 from tickflow.plans.curate import curate_landing_lines, curate_objects
 from tickflow.session import run_folder
 from tickflow.sources.curated import create_table, read_curated, sync_partitions
-from tickflow.sources.notifications import notified_keys
 from tickflow.sources.outputs import ANSWER_SCHEMA, read_outbox
 from tickflow.sources.stream import ENVELOPE, consume
 from tickflow.sources.tables import read_table, read_table_stream
@@ -42,9 +41,6 @@ from tickflow.streaming.queries import (
 )
 
 DEFAULT_TABLE = "curated_ticks"
-# Largest number of notified keys per micro-batch that is broadcast to the
-# object scan; larger batches join by shuffle.
-BROADCAST_KEYS_LIMIT = 1_000_000
 
 
 def stream_consume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,21 +165,9 @@ def alert_outbox_stream(
     """Alert continuously over arriving notifications; the outbox shows each distinct alert once."""
     root = run_folder(spark, "alert_outbox_stream")
     objects = read_table(spark, data_dir, "landed_objects").select("object_key", "body")
-    outbox = f"{root}/outbox"
-
-    def alert_batch(events: DataFrame, batch_id: int) -> None:
-        keys = notified_keys(events).select(F.col("decoded_key").alias("object_key")).distinct()
-        if keys.count() <= BROADCAST_KEYS_LIMIT:
-            keys = F.broadcast(keys)
-        named = objects.join(keys, "object_key", "left_semi")
-        found = alerts(with_tick_fields(split_bodies(named, keep=["object_key"])), coin, threshold, unit)
-        found.select("base", "datetime", "amount", "subject", "message", "alert_id").write.mode(
-            "overwrite"
-        ).parquet(f"{outbox}/batch={batch_id}")
-
     events = read_table_stream(spark, data_dir, "file_events")
-    q = events.writeStream.foreachBatch(alert_batch).option("checkpointLocation", f"{root}/_checkpoint")
-    await_all(q.trigger(availableNow=True).start())
+    outbox = f"{root}/outbox"
+    await_all(start_notification_alerts(events, objects, outbox, f"{root}/_checkpoint", coin, threshold, unit))
     return read_outbox(spark, outbox).select("base", "datetime", "amount", "subject", "message", "alert_id")
 
 
