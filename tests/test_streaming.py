@@ -77,3 +77,18 @@ def test_incremental_curation_is_grouping_independent(spark, tmp_path):
     assert table_rows(spark, f"{many}/t") == 4
     batch = curate_objects(spark.createDataFrame(rows, schema)).collect()
     assert len(batch) == 4
+
+
+def test_decimal_prices_keep_close_values_apart(spark, tmp_path):
+    from decimal import Decimal
+
+    from tickflow.sources.curated import append_curated, read_curated
+
+    body = tick("BTC", "2024-01-01T00:00:00Z", "131072.01") + tick("BTC", "2024-01-01T00:00:01Z", "131072.02")
+    objects = spark.createDataFrame([("currency=BTC/year=2024/month=01/day=01/a", body)], "object_key string, body string")
+    floats = [r.amount for r in curate_objects(objects).collect()]
+    assert floats[0] == floats[1]
+    exact = curate_objects(objects, amount_type="decimal(20,8)")
+    append_curated(exact, str(tmp_path / "t"))
+    back = sorted(r.amount for r in read_curated(spark, str(tmp_path / "t"), "decimal(20,8)").collect())
+    assert back == [Decimal("131072.01000000"), Decimal("131072.02000000")]

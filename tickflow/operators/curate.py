@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.numbers import read_float
+from tickflow.functions.numbers import read_number
 from tickflow.functions.times import exact_utc_instant, text_date
 
 CURATED_COLUMNS = ["amount", "currency", "date", "datetime", "base", "year", "month", "day", "hour"]
@@ -48,12 +48,21 @@ def event_datetime(records: DataFrame, ts_col: str = "timestamp_utc") -> DataFra
     return records.withColumn("datetime", exact_utc_instant(F.col(ts_col))).drop(ts_col)
 
 
-def amount_cast(records: DataFrame, amount_col: str = "amount") -> DataFrame:
-    """Replace price text with its nearest 32-bit float (NaN for ``NaN``, null if unreadable)."""
-    return records.withColumn(amount_col, read_float(F.col(amount_col)))
+def curated_schema(amount_type: str = "float") -> str:
+    """The curated table's schema with prices stored as ``amount_type``."""
+    return CURATED_SCHEMA.replace("amount FLOAT", f"amount {amount_type.upper()}", 1)
 
 
-def curate_records(records: DataFrame) -> DataFrame:
+def amount_cast(records: DataFrame, amount_col: str = "amount", amount_type: str = "float") -> DataFrame:
+    """Replace price text with its nearest ``amount_type`` value (32-bit float by default).
+
+    ``amount_type="decimal(20,8)"`` keeps prices that floats would merge
+    (131072.01 and 131072.02 are the same float) apart.
+    """
+    return records.withColumn(amount_col, read_number(F.col(amount_col), amount_type))
+
+
+def curate_records(records: DataFrame, amount_type: str = "float") -> DataFrame:
     """Landing records (tick fields as text) to curated ticks with :data:`CURATED_COLUMNS`."""
     keep = F.col("base_is_string") & exact_utc_instant(F.col("timestamp_utc")).isNotNull()
     typed = records.where(keep)
@@ -61,5 +70,5 @@ def curate_records(records: DataFrame) -> DataFrame:
     typed = event_date(typed)
     typed = typed.withColumn("currency", F.col("payload_currency"))
     typed = event_datetime(typed)
-    typed = amount_cast(typed)
+    typed = amount_cast(typed, amount_type=amount_type)
     return typed.select(*CURATED_COLUMNS)

@@ -20,18 +20,22 @@ from tickflow.operators.curate import DEFAULT_COINS, curate_records
 from tickflow.operators.landing import landing_records, routable, with_tick_fields
 
 
-def curate_objects(objects: DataFrame, coins: Iterable[str] = DEFAULT_COINS) -> DataFrame:
+def curate_objects(
+    objects: DataFrame, coins: Iterable[str] = DEFAULT_COINS, amount_type: str = "float"
+) -> DataFrame:
     """Objects ``(object_key, body)`` to curated ticks of the allowed coins.
 
     Only keys ``currency=<coin>/year=yyyy/month=MM/day=dd/<name>`` are read.
     """
-    return curate_records(landing_records(objects, coins=list(coins), strict_dates=True))
+    return curate_records(landing_records(objects, coins=list(coins), strict_dates=True), amount_type)
 
 
-def curate_landing_lines(lines: DataFrame, coins: Iterable[str] = DEFAULT_COINS) -> DataFrame:
+def curate_landing_lines(
+    lines: DataFrame, coins: Iterable[str] = DEFAULT_COINS, amount_type: str = "float"
+) -> DataFrame:
     """Landing JSON lines (``value`` plus folder keys) of the allowed coins to curated ticks."""
     allowed = lines.where(F.col("currency").isin(list(coins)))
-    return curate_records(with_tick_fields(allowed, record_col="value"))
+    return curate_records(with_tick_fields(allowed, record_col="value"), amount_type)
 
 
 def curation_counts(objects: DataFrame, coins: Iterable[str] = DEFAULT_COINS) -> DataFrame:
