@@ -141,3 +141,14 @@ def test_scope_and_tie_modes(ticks):
     assert times(peaks.max_price(*args, scope="table")) == ["2023-12-31 23:59:59"]
     with pytest.raises(ValueError):
         peaks.max_price(*args, scope="everything")
+
+
+def test_request_answers_agree_with_single_questions(spark, medium_dir):
+    from tickflow.jobs import curated
+
+    ticks = spark.read.parquet(f"{medium_dir}/curated_ticks.parquet")
+    answers = [r for r in curated.max_price_requests(spark, medium_dir).collect() if r.status == "ok"]
+    assert answers
+    for r in sorted(answers, key=lambda a: a.request_id)[:12]:
+        single = peaks.max_price(ticks, r.coin, r.start_date, r.end_date).collect()
+        assert [(s.datetime, s.amount) for s in single] == [(r.datetime, r.amount)]
