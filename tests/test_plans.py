@@ -52,3 +52,8 @@ def test_no_python_in_plans(spark, small_dir, job):
     text = plan_text(job(spark, small_dir))
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in text
+
+
+def test_coin_folders_are_filtered_at_the_scan(spark, small_dir):
+    text = plan_text(landing.symbol_allowlist(spark, small_dir))
+    assert "StringStartsWith(object_key,currency=BTC/)" in text

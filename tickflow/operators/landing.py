@@ -68,9 +68,16 @@ def landing_records(
     record_index, currency, year, month, day, amount, base, payload_currency,
     timestamp_utc`` plus ``record`` and ``base_is_string``.
     """
+    if coins is not None:
+        coins = list(coins)
+        # a key-prefix predicate reaches the scan, so other coins' bodies are skipped early
+        prefix = F.lit(False)
+        for coin in coins:
+            prefix = prefix | F.col("object_key").startswith(f"currency={coin}/")
+        objects = objects.where(prefix)
     data = data_objects(objects, strict_dates=strict_dates)
     if coins is not None:
-        data = data.where(F.col("currency").isin(list(coins)))
+        data = data.where(F.col("currency").isin(coins))
     records = split_bodies(data, keep=["object_key", "currency", "year", "month", "day"])
     return with_tick_fields(records)
 
