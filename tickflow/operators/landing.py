@@ -29,6 +29,7 @@ def data_objects(objects: DataFrame, key_col: str = "object_key", strict_dates:
     With ``strict_dates`` the date folders must be ``yyyy``, ``MM`` and ``dd``.
     """
     parts = data_key_parts(F.col(key_col), CURATED_DATA_KEY if strict_dates else DATA_KEY)
+    objects = objects.where(F.col(key_col).startswith("currency="))
     return objects.withColumns({k: parts[k] for k in ("currency", "year", "month", "day")}).where(
         parts["name"].isNotNull()
     )
@@ -109,7 +110,7 @@ def error_records(objects: DataFrame) -> DataFrame:
     ``rawData`` decoded, null if missing or not valid base64.
     """
     parts = error_key_parts(F.col("object_key"))
-    errors = objects.withColumns({k: parts[k] for k in ("year", "month", "day", "hour", "error_type")}).where(
+    errors = objects.where(F.col("object_key").startswith("errors/")).withColumns({k: parts[k] for k in ("year", "month", "day", "hour", "error_type")}).where(
         parts["name"].isNotNull()
     )
     lines = F.filter(F.split(F.col("body"), r"\r?\n"), lambda s: s != F.lit(""))
