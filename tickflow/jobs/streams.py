@@ -5,6 +5,8 @@ Input tables are read as streams of arriving rows (``tick_stream`` records,
 ``price_requests`` requests).  Each job runs its queries until everything
 available is consumed (``availableNow``), then returns what its sinks hold.
 Sinks and checkpoints live in a new folder under the shared work folder.
+``max_files_per_trigger`` bounds each micro-batch when an input arrives as
+many files.
 """
 
 from __future__ import annotations
@@ -43,10 +45,11 @@ from tickflow.streaming.queries import (
 DEFAULT_TABLE = "curated_ticks"
 
 
-def stream_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_consume(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the record stream with its fixed envelope into a checkpointed copy."""
     root = run_folder(spark, "stream_consume")
-    q = start_sink(read_table_stream(spark, data_dir, "tick_stream"), f"{root}/records", f"{root}/_checkpoint")
+    records = read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger)
+    q = start_sink(records, f"{root}/records", f"{root}/_checkpoint")
     await_all(q)
     return spark.read.schema(ENVELOPE).parquet(f"{root}/records")
 
@@ -61,33 +64,36 @@ def run_ingest(stream: DataFrame, root: str, trigger: dict | None = None, max_re
     return landing, errors
 
 
-def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Split, route and land the record stream; dead-letter the rest; read the landing back."""
     root = run_folder(spark, "ingest_stream")
-    landing, _ = run_ingest(read_table_stream(spark, data_dir, "tick_stream"), root)
+    landing, _ = run_ingest(read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger), root)
     return read_landing(spark, landing).select("currency", "year", "month", "day", "value")
 
 
-def buffered_delivery(spark: SparkSession, data_dir: str, records_per_file: int = 64) -> DataFrame:
+def buffered_delivery(
+    spark: SparkSession, data_dir: str, records_per_file: int = 64, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Land the stream in files of at most ``records_per_file`` lines, and list the files written.
 
     Micro-batches are the time buffer (the trigger interval) and
     ``maxRecordsPerFile`` the size buffer.
     """
     root = run_folder(spark, "buffered_delivery")
-    landing, _ = run_ingest(
-        read_table_stream(spark, data_dir, "tick_stream"), root, max_records_per_file=records_per_file
-    )
+    records = read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger)
+    landing, _ = run_ingest(records, root, max_records_per_file=records_per_file)
     lines = read_landing(spark, landing).withColumn("file", F.col("_metadata.file_name"))
     return lines.groupBy("file", "currency", "year", "month", "day").agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("value") + 1).cast("long").alias("bytes")
     )
 
 
-def stream_to_table(spark: SparkSession, data_dir: str, coins: Iterable[str] = DEFAULT_COINS) -> DataFrame:
+def stream_to_table(
+    spark: SparkSession, data_dir: str, coins: Iterable[str] = DEFAULT_COINS, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream records through landing into the curated table, each stage checkpointed."""
     root = run_folder(spark, "stream_to_table")
-    landing, _ = run_ingest(read_table_stream(spark, data_dir, "tick_stream"), root)
+    landing, _ = run_ingest(read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger), root)
     lines = spark.readStream.format("text").schema(LANDING_SCHEMA).load(landing)
     table_dir = f"{root}/curated"
     await_all(start_curate(curate_landing_lines(lines, coins), table_dir, f"{root}/_checkpoints/curate"))
@@ -100,10 +106,11 @@ def stream_to_alerts(
     coin: str = DEFAULT_COIN,
     threshold: float = DEFAULT_THRESHOLD,
     unit: str = DEFAULT_UNIT,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Alert on routed stream ticks of ``coin`` above ``threshold`` without waiting for curation."""
     root = run_folder(spark, "stream_to_alerts")
-    records = with_tick_fields(deaggregate(read_table_stream(spark, data_dir, "tick_stream")))
+    records = with_tick_fields(deaggregate(read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger)))
     found = alerts(records, coin=coin, threshold=threshold, unit=unit).select(
         "partition_key", "record_index", "base", "datetime", "amount", "subject", "message", "alert_id"
     )
@@ -123,18 +130,20 @@ def curate_into_table(
     return table_dir
 
 
-def curate_landing(spark: SparkSession, data_dir: str, coins: Iterable[str] = DEFAULT_COINS) -> DataFrame:
+def curate_landing(
+    spark: SparkSession, data_dir: str, coins: Iterable[str] = DEFAULT_COINS, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Load new landed objects of the allowed coins into the partitioned, registered curated table."""
     root = run_folder(spark, "curate_landing")
-    objects = read_table_stream(spark, data_dir, "landed_objects").select("object_key", "body")
+    objects = read_table_stream(spark, data_dir, "landed_objects", max_files_per_trigger).select("object_key", "body")
     table_dir = curate_into_table(spark, objects, root, coins)
     return read_curated(spark, table_dir)
 
 
-def landing_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_answers(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Curate the landing zone, then answer the max-price requests from the registered table."""
     root = run_folder(spark, "landing_answers")
-    objects = read_table_stream(spark, data_dir, "landed_objects").select("object_key", "body")
+    objects = read_table_stream(spark, data_dir, "landed_objects", max_files_per_trigger).select("object_key", "body")
     curate_into_table(spark, objects, root)
     return answer_requests(read_table(spark, data_dir, "price_requests"), spark.table(DEFAULT_TABLE))
 
@@ -145,10 +154,11 @@ def file_arrival_stream(
     coin: str = DEFAULT_COIN,
     threshold: float = DEFAULT_THRESHOLD,
     unit: str = DEFAULT_UNIT,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Check every landing object once as it arrives, alerting without notifications."""
     root = run_folder(spark, "file_arrival_stream")
-    objects = read_table_stream(spark, data_dir, "landed_objects").select("object_key", "body")
+    objects = read_table_stream(spark, data_dir, "landed_objects", max_files_per_trigger).select("object_key", "body")
     records = with_tick_fields(split_bodies(objects, keep=["object_key"]))
     found = alerts(records, coin=coin, threshold=threshold, unit=unit).select(*ALERT_OUTPUT)
     await_all(start_outbox(found, f"{root}/outbox", f"{root}/_checkpoint"))
@@ -161,24 +171,27 @@ def alert_outbox_stream(
     coin: str = DEFAULT_COIN,
     threshold: float = DEFAULT_THRESHOLD,
     unit: str = DEFAULT_UNIT,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Alert continuously over arriving notifications; the outbox shows each distinct alert once."""
     root = run_folder(spark, "alert_outbox_stream")
     objects = read_table(spark, data_dir, "landed_objects").select("object_key", "body")
-    events = read_table_stream(spark, data_dir, "file_events")
+    events = read_table_stream(spark, data_dir, "file_events", max_files_per_trigger)
     outbox = f"{root}/outbox"
     await_all(start_notification_alerts(events, objects, outbox, f"{root}/_checkpoint", coin, threshold, unit))
     return read_outbox(spark, outbox).select("base", "datetime", "amount", "subject", "message", "alert_id")
 
 
-def max_price_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_price_request_stream(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Answer max-price requests as they arrive against a fixed snapshot of the curated table."""
     root = run_folder(spark, "max_price_request_stream")
     # the table is fixed while the stream runs: reduce it once to daily peaks and store them
     peaks_dir = f"{root}/daily_peaks"
     daily_peaks(read_table(spark, data_dir, "curated_ticks")).write.parquet(peaks_dir)
     peaks = spark.read.parquet(peaks_dir)
-    requests = read_table_stream(spark, data_dir, "price_requests")
+    requests = read_table_stream(spark, data_dir, "price_requests", max_files_per_trigger)
     answers = f"{root}/answers"
     await_all(
         start_request_answers(requests, lambda batch: answer_requests(batch, peaks=peaks), answers,
@@ -214,9 +227,8 @@ def quotes_to_alerts(
     publish_snapshot(spark, data_dir, stream_dir)
     run_ingest(consume(spark, stream_dir), root)
     tagged = spark.readStream.schema(ENVELOPE + ", poll_id BIGINT, base STRING").parquet(stream_dir)
-    records = with_tick_fields(
-        tagged.select("poll_id", F.posexplode(split_objects(valid_text(F.col("data")))).alias("record_index", "record"))
-    )
+    split = F.posexplode(split_objects(valid_text(F.col("data")))).alias("record_index", "record")
+    records = with_tick_fields(tagged.select("poll_id", split))
     found = alerts(records, coin=coin, threshold=threshold, unit=unit).select(
         "poll_id", "base", "datetime", "amount", "subject", "message", "alert_id"
     )

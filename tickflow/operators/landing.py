@@ -110,8 +110,11 @@ def error_records(objects: DataFrame) -> DataFrame:
     ``rawData`` decoded, null if missing or not valid base64.
     """
     parts = error_key_parts(F.col("object_key"))
-    errors = objects.where(F.col("object_key").startswith("errors/")).withColumns({k: parts[k] for k in ("year", "month", "day", "hour", "error_type")}).where(
-        parts["name"].isNotNull()
+    folders = {k: parts[k] for k in ("year", "month", "day", "hour", "error_type")}
+    errors = (
+        objects.where(F.col("object_key").startswith("errors/"))
+        .withColumns(folders)
+        .where(parts["name"].isNotNull())
     )
     lines = F.filter(F.split(F.col("body"), r"\r?\n"), lambda s: s != F.lit(""))
     exploded = errors.select(
