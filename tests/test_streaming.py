@@ -92,3 +92,17 @@ def test_decimal_prices_keep_close_values_apart(spark, tmp_path):
     append_curated(exact, str(tmp_path / "t"))
     back = sorted(r.amount for r in read_curated(spark, str(tmp_path / "t"), "decimal(20,8)").collect())
     assert back == [Decimal("131072.01000000"), Decimal("131072.02000000")]
+
+
+def test_bounded_micro_batches_land_the_same_lines(spark, small_dir, tmp_path):
+    from collections import Counter
+
+    from tickflow.jobs import streams
+
+    folder_dir = str(tmp_path)
+    spark.read.parquet(f"{small_dir}/tick_stream.parquet").repartition(3).write.parquet(
+        f"{folder_dir}/tick_stream.parquet"
+    )
+    whole = streams.ingest_stream(spark, small_dir).collect()
+    bounded = streams.ingest_stream(spark, folder_dir, max_files_per_trigger=1).collect()
+    assert Counter(tuple(r) for r in bounded) == Counter(tuple(r) for r in whole)
