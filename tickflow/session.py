@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every tickflow job relies on: adaptive execution (runtime skew
 # splitting, coalescing and broadcast conversion from measured sizes) and
@@ -71,7 +72,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def by_folder(frame, columns, files_per_folder: int = 1):
+def by_folder(frame: DataFrame, columns: list[str], files_per_folder: int = 1) -> DataFrame:
     """Hash-partition ``frame`` on the folder columns of a partitioned write.
 
     Each task then writes whole folders (one file per folder and write),
@@ -80,8 +81,6 @@ def by_folder(frame, columns, files_per_folder: int = 1):
     spreads every folder over that many tasks by a hash of the whole row,
     for folders too large for one task (a hot coin's day, for example).
     """
-    from pyspark.sql import functions as F
-
     width = shuffle_partitions(frame.sparkSession)
     if files_per_folder <= 1:
         return frame.repartition(width, *columns)
