@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.llm.byte_bpe import encode_texts
 from tickflow.llm.line_dedup import drop_common_lines
 from tickflow.llm.tables import read_corpus
 
@@ -13,3 +16,19 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of lines, how many were dropped as common, and a digest of the rest."""
     cleaned = drop_common_lines(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def default_ranks() -> str:
+    """The rank file that jobs encode with, in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes decoded from them."""
+    documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(documents, default_ranks(), decode=True).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

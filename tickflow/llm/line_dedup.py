@@ -35,10 +35,12 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 5, min_chars: i
         .select("id", "version", "position", key_128(ascii_lower(stripped)).alias("line")),
         "line-spots",
     )
-    common = (
+    # saved, so that the join below reads both sides as plain tables and can split a hot line
+    common = saved(
         spots.select("line", "id").distinct()
         .groupBy("line").agg(F.count("*").alias("n_documents"), F.max("id").alias("keeper"))
-        .where(F.col("n_documents") >= min_documents)
+        .where(F.col("n_documents") >= min_documents),
+        "common-lines",
     )
     drops = (
         spots.join(common, "line").where("id <> keeper")
