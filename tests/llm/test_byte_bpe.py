@@ -28,6 +28,7 @@ def test_same_ids_as_tiktoken(texts):
     ids = codec.encode(texts)
     assert [array("I", packed).tolist() for packed in ids] == [library().encode_ordinary(text) for text in texts]
     assert codec.decode(ids) == [text.encode() for text in texts]
+    assert codec.round_trip(texts) == (ids, [text.encode() for text in texts])
 
 
 def test_odd_texts_and_clashing_columns(spark):

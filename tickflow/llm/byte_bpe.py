@@ -38,7 +38,7 @@ DECODE = """
 """
 LONG_PIECE = 64  # bytes from which all occurrences of a pair are contracted in one step
 PIECES_AT_ONCE = 20_000
-KNOWN_PIECES = 400_000  # encoded pieces that a worker remembers before it starts afresh
+KNOWN_PIECES = 350_000  # encoded pieces after which a worker forgets those not seen since the last time
 TEXT_AT_ONCE = 1_000_000  # characters after which a group of texts is encoded
 
 
@@ -54,7 +54,8 @@ class BytePairs:
                 self.whole[token.decode()] = array("I", [rank]).tobytes()
             except UnicodeDecodeError:  # a part of a character is never a piece
                 continue
-        self.known = dict(self.whole)
+        self.known, self.older = dict(self.whole), {}
+        self.spelled = {}  # the bytes of known pieces' ids
         self.db = duckdb.connect()
         self.db.execute("set threads = 1")
         self.db.execute("set memory_limit = '300MB'")
@@ -79,15 +80,20 @@ class BytePairs:
                 for i, ids in self.db.execute(query).fetchall():
                     self.known[part[i][0]] = array("I", ids).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def _encode_pieces(self, texts: list[str]) -> list[list[bytes]]:
         cut = [self.piece.findall(text) for text in texts]
         new = set().union(*cut).difference(self.known)
         if len(self.known) + len(new) > KNOWN_PIECES:
-            self.known = dict(self.whole)
+            self.known, self.older, self.spelled = dict(self.whole), self.known, {}
             new = set().union(*cut).difference(self.known)
-        self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        seen = new.intersection(self.older)
+        self.known.update((piece, self.older[piece]) for piece in seen)
+        self._learn(list(new - seen))
+        return [list(map(self.known.__getitem__, pieces)) for pieces in cut]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        return [b"".join(pieces) for pieces in self._encode_pieces(texts)]
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each sequence of packed ids stands for."""
@@ -97,6 +103,13 @@ class BytePairs:
         found = dict(self.db.execute(DECODE).fetchall())
         return [found.get(row, "").encode("latin-1") for row in range(len(encoded))]
 
+    def round_trip(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """The packed ids of each text, and the bytes decoded from them; equal pieces are decoded once."""
+        encoded = self._encode_pieces(texts)
+        new = list(set().union(*encoded).difference(self.spelled))
+        self.spelled.update(zip(new, self.decode(new), strict=True))
+        return [b"".join(ids) for ids in encoded], [b"".join(map(self.spelled.__getitem__, ids)) for ids in encoded]
+
 
 @lru_cache(maxsize=1)
 def worker_codec(ranks: bytes) -> BytePairs:
@@ -142,9 +155,8 @@ def encode_texts(documents: DataFrame, ranks_path: str, decode: bool = False) ->
     ranks = Path(ranks_path).read_bytes()
 
     def convert(texts: list[str | None]) -> list[list[bytes]]:
-        codec = worker_codec(ranks)
-        ids = codec.encode([text or "" for text in texts])
-        return [ids, codec.decode(ids)] if decode else [ids]
+        codec, texts = worker_codec(ranks), [text or "" for text in texts]
+        return codec.round_trip(texts) if decode else [codec.encode(texts)]
 
     return _with_columns(documents, ["ids", "decoded"] if decode else ["ids"], "text", convert, TEXT_AT_ONCE)
 
