@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.byte_bpe import encode_texts
 from tickflow.llm.line_dedup import drop_common_lines
+from tickflow.llm.sharding import assign_shards
 from tickflow.llm.tables import read_corpus
 
 
@@ -32,3 +33,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes."""
+    return assign_shards(read_corpus(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -18,14 +18,16 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def saved(frame: DataFrame, name: str) -> DataFrame:
+def saved(frame: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """``frame`` written to a new folder below ``spark.checkpoint.dir`` and read back.
 
+    With ``by``, each value of that column gets a folder of its own.
+
     Later steps then read files that every executor can reach instead of
     computing the rows again, also after executors are lost.
     """
     path = run_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
