@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.byte_bpe import encode_texts
 from tickflow.llm.line_dedup import drop_common_lines
+from tickflow.llm.quality import judge_quality
 from tickflow.llm.sharding import assign_shards
 from tickflow.llm.tables import read_corpus
 
@@ -41,3 +42,11 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document, with cutoffs fitted to the labelled ones."""
+    documents, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    return judge_quality(documents, labels).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
