@@ -31,15 +31,11 @@ MERGES = """
     join tokens l on l.text = t.text[:cut]
     join tokens r on r.text = t.text[cut + 1:]
 """
-DECODE = """
-    select row, string_agg(text, '' order by position) as text
-    from (select row, unnest(ids) as id, generate_subscripts(ids, 1) as position from encoded) join tokens using (id)
-    group by row
-"""
+DECODE = "select string_agg(text, '' order by position) from ids join tokens using (id)"
 LONG_PIECE = 64  # bytes from which all occurrences of a pair are contracted in one step
-PIECES_AT_ONCE = 20_000
-KNOWN_PIECES = 350_000  # encoded pieces after which a worker forgets those not seen since the last time
-TEXT_AT_ONCE = 1_000_000  # characters after which a group of texts is encoded
+PIECES_AT_ONCE = 30_000
+KNOWN_PIECES = 700_000  # encoded pieces after which a worker forgets those not seen since the last time
+TEXT_AT_ONCE = 2_000_000  # characters after which a group of texts is encoded
 
 
 class BytePairs:
@@ -48,6 +44,8 @@ class BytePairs:
     def __init__(self, ranks: bytes):
         self.piece = regex.compile(PIECE)
         tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.lengths = np.zeros(max(tokens.values()) + 1, int)
+        self.lengths[list(tokens.values())] = list(map(len, tokens))
         self.whole = {}
         for token, rank in tokens.items():
             try:
@@ -77,8 +75,13 @@ class BytePairs:
             for start in range(0, len(group), PIECES_AT_ONCE):
                 part = group[start : start + PIECES_AT_ONCE]
                 self._show("pieces", {"piece": pa.array(range(len(part)), pa.int32()), "text": [text for _, text in part]})
-                for i, ids in self.db.execute(query).fetchall():
-                    self.known[part[i][0]] = array("I", ids).tobytes()
+                merged = self.db.execute(query).fetchnumpy()
+                packed = merged["id"].astype("<u4").tobytes()
+                ends = 4 * np.cumsum(np.bincount(merged["piece"], minlength=len(part)))
+                start = 0
+                for (piece, _), end in zip(part, ends.tolist(), strict=True):
+                    self.known[piece] = packed[start:end]
+                    start = end
 
     def _encode_pieces(self, texts: list[str]) -> list[list[bytes]]:
         cut = [self.piece.findall(text) for text in texts]
@@ -97,11 +100,12 @@ class BytePairs:
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each sequence of packed ids stands for."""
-        ends = np.cumsum([0, *map(len, encoded)]) // 4
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-        self._show("encoded", {"row": pa.array(range(len(encoded)), pa.int32()), "ids": ids})
-        found = dict(self.db.execute(DECODE).fetchall())
-        return [found.get(row, "").encode("latin-1") for row in range(len(encoded))]
+        ids = np.frombuffer(b"".join(encoded), "<u4")
+        self._show("ids", {"position": np.arange(len(ids)), "id": ids.astype("i4")})
+        text = (self.db.execute(DECODE).fetchall()[0][0] or "").encode("latin-1")
+        places = np.concatenate([[0], np.cumsum(self.lengths[ids])])  # where each token begins in the text
+        bounds = places[np.cumsum([0, *map(len, encoded)]) // 4].tolist()
+        return [text[start:end] for start, end in zip(bounds, bounds[1:])]
 
     def round_trip(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         """The packed ids of each text, and the bytes decoded from them; equal pieces are decoded once."""

@@ -35,4 +35,4 @@ with recursive parts(piece, position, id, open) as (
     where gone.piece is null
   )
 )
-select piece, list(id order by position) as ids from parts where not open group by piece
+select piece, id from parts where not open order by piece, position
