@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickflow.llm.byte_bpe import encode_texts
 from tickflow.llm.line_dedup import drop_common_lines
 from tickflow.llm.quality import judge_quality
+from tickflow.llm.secret_scan import FORMS, scan_secrets
 from tickflow.llm.sharding import assign_shards
 from tickflow.llm.tables import read_corpus
 
@@ -50,3 +51,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(documents, labels).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials, with counts and a digest of the known forms."""
+    found = scan_secrets(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *[count(kind) for kind in FORMS],
+        F.sha2(written(F.filter("secrets", lambda s: s["place"] < len(FORMS))), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
