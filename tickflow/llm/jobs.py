@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.byte_bpe import encode_texts
 from tickflow.llm.line_dedup import drop_common_lines
+from tickflow.llm.main_text import extract_main_text
 from tickflow.llm.quality import judge_quality
 from tickflow.llm.secret_scan import FORMS, scan_secrets
 from tickflow.llm.sharding import assign_shards
@@ -63,3 +64,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(written(F.filter("secrets", lambda s: s["place"] < len(FORMS))), 256).alias("base_sha256"),
         written(F.col("secrets")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_main_text(read_corpus(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
