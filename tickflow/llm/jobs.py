@@ -14,6 +14,9 @@ from tickflow.llm.quality import judge_quality
 from tickflow.llm.secret_scan import FORMS, scan_secrets
 from tickflow.llm.sharding import assign_shards
 from tickflow.llm.tables import read_corpus
+from tickflow.llm.toxicity import score_toxicity
+
+TOXIC = 0.3  # the score from which a document counts as toxic
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +73,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = extract_main_text(read_corpus(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned without the quarter of documents held out for evaluation."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    documents, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(documents.select("doc_id", "text"), labels.where(~held_out).select("doc_id", "toxic"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"),
+    )
