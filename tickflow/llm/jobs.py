@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickflow.llm.byte_bpe import encode_texts
 from tickflow.llm.line_dedup import drop_common_lines
 from tickflow.llm.main_text import extract_main_text
+from tickflow.llm.near_dup import near_duplicate_groups
 from tickflow.llm.quality import judge_quality
 from tickflow.llm.secret_scan import FORMS, scan_secrets
 from tickflow.llm.sharding import assign_shards
@@ -84,3 +85,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it is the one that stays."""
+    return near_duplicate_groups(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
