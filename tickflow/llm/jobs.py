@@ -16,6 +16,7 @@ from tickflow.llm.secret_scan import FORMS, scan_secrets
 from tickflow.llm.sharding import assign_shards
 from tickflow.llm.tables import read_corpus
 from tickflow.llm.toxicity import score_toxicity
+from tickflow.llm.warc import read_archives, write_archives
 
 TOXIC = 0.3  # the score from which a document counts as toxic
 
@@ -90,3 +91,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one that stays."""
     return near_duplicate_groups(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: its record's kind and its payload's size and digest."""
+    archives = write_archives(read_corpus(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
