@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.byte_bpe import encode_texts
+from tickflow.llm.decontaminate import find_leaks
 from tickflow.llm.line_dedup import drop_common_lines
 from tickflow.llm.main_text import extract_main_text
 from tickflow.llm.near_dup import near_duplicate_groups
@@ -97,3 +98,9 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to web archives and read back: its record's kind and its payload's size and digest."""
     archives = write_archives(read_corpus(spark, data_dir, "pages").select("page_id", "url", "html"))
     return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and where it is."""
+    documents, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(documents.select("doc_id", "text"), benchmark)

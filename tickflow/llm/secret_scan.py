@@ -9,13 +9,12 @@ length band by false-discovery control, so that few random tokens are missed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from math import erfc, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.tables import saved
+from tickflow.llm.tables import bind, saved
 
 # Known forms: pattern, the group whose length counts, and the least length.
 FORMS = {
@@ -34,11 +33,6 @@ ENCODINGS = {
 Z_STEP = 0.1
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out once, also inside a lambda."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def spans(text: Column, pattern: str, group: int = 0) -> Column:
     """``(start, end, token)`` of all matches from left to right, in code points; ``token`` is the group's text."""
     lengths = F.transform(F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1)), lambda m: F.length(m))
