@@ -55,7 +55,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     shared = saved(places.groupBy("bucket").count().where("count > 1").select("bucket"), "near-buckets")
     places = saved(places.join(shared, "bucket").withColumn("group", F.col("doc_id")).withColumn("pivot", F.lit(False)), "near-places")
 
-    found, pivots = None, 1
+    found, groups, pivots = None, None, 1
     while True:
         spread = places.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.min("pivot").alias("done"))
         unsettled = saved(spread.where("least < most and not done").select("bucket"), "near-buckets")
@@ -78,15 +78,16 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         )
         similar = pairs.join(bits("a"), "a").join(bits("b"), "b").where(apart <= MOST_BITS_APART).select("a", "b")
         new = saved(_linked(similar, documents), "near-links")
-        found = new if found is None else found.unionByName(new)
-        groups = saved(smallest_reachable(found), "near-groups")
+        if groups is None or not new.isEmpty():
+            found = new if found is None else found.unionByName(new)
+            groups = saved(smallest_reachable(found), "near-groups")
         places = saved(
             places.join(chosen.select("bucket", F.col("by").alias("doc_id"), F.lit(True).alias("now")), ["bucket", "doc_id"], "left")
             .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("bucket", "doc_id", F.coalesce("component", "group").alias("group"), (F.col("pivot") | F.col("now").isNotNull()).alias("pivot")),
             "near-places",
         )
-        pivots *= 4
+        pivots *= 16
 
     links = links.select("a", "b") if found is None else links.select("a", "b").unionByName(found)
     members = saved(smallest_reachable(links), "near-groups").withColumnRenamed("node", "doc_id")

@@ -16,7 +16,7 @@ _draw = np.random.default_rng(20240229)
 _BYTE = _draw.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE, _INVERSE = (np.uint64(x) for x in (0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)))
 _PLACE = _draw.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
-_FACTORS = _draw.integers(1, 2**63, HASHES, dtype=np.uint64) | np.uint64(1)
+_FACTORS = _draw.integers(1, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -55,17 +55,17 @@ def shingle_hashes(text: str | None) -> np.ndarray:
 
 def minima(hashes: np.ndarray) -> np.ndarray:
     """The smallest value of ``hashes`` under each of 256 orders."""
-    out = np.full(HASHES, np.iinfo(np.uint64).max)
-    for start in range(0, len(hashes), 4096):
-        np.minimum(out, (hashes[start : start + 4096, None] * _FACTORS).min(axis=0), out=out)
+    values, out = (hashes >> np.uint64(32)).astype(np.uint32), np.full(HASHES, 2**32 - 1, np.uint32)
+    for start in range(0, len(values), 256):  # products that fit the processor's cache
+        np.minimum(out, (values[start : start + 256, None] * _FACTORS).min(axis=0), out=out)
     return out
 
 
 def sketch(hashes: np.ndarray) -> tuple[list[int], list[int]]:
     """The minima's low bits, 64 to a number, and a hash of each band of minima."""
     least = minima(hashes)
-    bits = np.packbits(((least ^ (least >> np.uint64(32))) & np.uint64(1)).astype(np.uint8)).view(np.int64)
-    bands = least[: HASHES // ROWS_PER_BAND * ROWS_PER_BAND].reshape(-1, ROWS_PER_BAND)
+    bits = np.packbits(((least ^ (least >> np.uint32(16))) & np.uint32(1)).astype(np.uint8)).view(np.int64)
+    bands = least[: HASHES // ROWS_PER_BAND * ROWS_PER_BAND].astype(np.uint64).reshape(-1, ROWS_PER_BAND)
     keys = np.arange(len(bands), dtype=np.uint64)
     for row in bands.T:
         keys = _mixed(keys * _BASE + row)
