@@ -52,6 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see `list`")
     params = dict(item.split("=", 1) for item in args.arg)
+    if isinstance(params.get("coins"), str):
+        params["coins"] = params["coins"].split(",")
     spark = build_session()
     result = jobs[args.job](spark, args.data_dir, **params)
     if args.output:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z$"
-TEXT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+EXACT_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
+TEXT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MICROS_PER_DAY = 86_400_000_000
 
 

@@ -9,7 +9,7 @@ from tickflow.operators import peaks
 from tickflow.operators.curate import PARTITION_COLUMNS
 from tickflow.operators.requests import answer_requests, parse_requests, response_bodies
 from tickflow.session import run_folder
-from tickflow.sources.curated import append_curated, read_curated, register_table
+from tickflow.sources.curated import append_curated, read_curated, register_table, run_table
 from tickflow.sources.outputs import export_csv, read_csv_answers
 from tickflow.sources.tables import read_table
 
@@ -17,7 +17,6 @@ from tickflow.sources.tables import read_table
 DEFAULT_COIN = "BTC"
 DEFAULT_START = "2024-03-01"
 DEFAULT_END = "2024-03-15"
-DEFAULT_TABLE = "curated_ticks"
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,23 +67,23 @@ def coin_peaks(spark, data_dir, start_date=DEFAULT_START, end_date=DEFAULT_END):
     return peaks.coin_peaks(_ticks(spark, data_dir), start_date, end_date)
 
 
-def curated_rewrite(spark, data_dir, table: str = DEFAULT_TABLE):
+def curated_rewrite(spark, data_dir, table: str | None = None):
     """Rewrite the curated ticks partitioned by coin and hour, register the table, read it back."""
-    table_dir = f"{run_folder(spark, 'curated_rewrite')}/{table}"
+    table_dir = run_folder(spark, "curated_rewrite")
     append_curated(_ticks(spark, data_dir), table_dir)
-    register_table(spark, table, table_dir)
+    register_table(spark, table or run_table(table_dir), table_dir)
     return read_curated(spark, table_dir)
 
 
-def catalog_sync(spark, data_dir, table: str = DEFAULT_TABLE):
+def catalog_sync(spark, data_dir, table: str | None = None):
     """Register the curated table's partitions and list each with its row count.
 
     The counts are read from the table folder with one parallel listing;
     the catalog entry then lists the same partitions.
     """
-    table_dir = f"{run_folder(spark, 'catalog_sync')}/{table}"
+    table_dir = run_folder(spark, "catalog_sync")
     append_curated(_ticks(spark, data_dir), table_dir)
-    register_table(spark, table, table_dir)
+    register_table(spark, table or run_table(table_dir), table_dir)
     return read_curated(spark, table_dir).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
 
 

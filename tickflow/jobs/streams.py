@@ -27,7 +27,7 @@ from tickflow.operators.peaks import daily_peaks
 from tickflow.operators.requests import ANSWER_COLUMNS, answer_requests
 from tickflow.plans.curate import curate_landing_lines, curate_objects
 from tickflow.session import run_folder
-from tickflow.sources.curated import create_table, read_curated, sync_partitions
+from tickflow.sources.curated import create_table, read_curated, run_table, sync_partitions
 from tickflow.sources.outputs import ANSWER_SCHEMA, read_outbox
 from tickflow.sources.stream import ENVELOPE, consume
 from tickflow.sources.tables import read_table, read_table_stream
@@ -42,7 +42,6 @@ from tickflow.streaming.queries import (
     start_sink,
 )
 
-DEFAULT_TABLE = "curated_ticks"
 
 
 def stream_consume(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -120,10 +119,11 @@ def stream_to_alerts(
 
 def curate_into_table(
     spark: SparkSession, objects: DataFrame, root: str, coins: Iterable[str] = DEFAULT_COINS,
-    table: str = DEFAULT_TABLE,
+    table: str | None = None,
 ) -> str:
     """Curate a stream of objects into ``<root>/curated`` and register it as ``table``."""
     table_dir = f"{root}/curated"
+    table = table or run_table(root)
     create_table(spark, table, table_dir)
     await_all(start_curate(curate_objects(objects, coins), table_dir, f"{root}/_checkpoints/curate"))
     sync_partitions(spark, table)
@@ -131,12 +131,17 @@ def curate_into_table(
 
 
 def curate_landing(
-    spark: SparkSession, data_dir: str, coins: Iterable[str] = DEFAULT_COINS, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, coins: Iterable[str] = DEFAULT_COINS, max_files_per_trigger: int | None = None,
+    work_dir: str | None = None, table: str | None = None,
 ) -> DataFrame:
-    """Load new landed objects of the allowed coins into the partitioned, registered curated table."""
-    root = run_folder(spark, "curate_landing")
+    """Load new landed objects of the allowed coins into the partitioned, registered curated table.
+
+    With the ``work_dir`` of an earlier run, only files that it hasn't read are
+    added to its table.
+    """
+    root = work_dir or run_folder(spark, "curate_landing")
     objects = read_table_stream(spark, data_dir, "landed_objects", max_files_per_trigger).select("object_key", "body")
-    table_dir = curate_into_table(spark, objects, root, coins)
+    table_dir = curate_into_table(spark, objects, root, coins, table)
     return read_curated(spark, table_dir)
 
 
@@ -145,7 +150,7 @@ def landing_answers(spark: SparkSession, data_dir: str, max_files_per_trigger: i
     root = run_folder(spark, "landing_answers")
     objects = read_table_stream(spark, data_dir, "landed_objects", max_files_per_trigger).select("object_key", "body")
     curate_into_table(spark, objects, root)
-    return answer_requests(read_table(spark, data_dir, "price_requests"), spark.table(DEFAULT_TABLE))
+    return answer_requests(read_table(spark, data_dir, "price_requests"), spark.table(run_table(root)))
 
 
 def file_arrival_stream(
@@ -208,10 +213,10 @@ def quotes_to_answers(spark: SparkSession, data_dir: str, coins: Iterable[str] =
     landing, _ = run_ingest(consume(spark, stream_dir), root)
     lines = spark.readStream.format("text").schema(LANDING_SCHEMA).load(landing)
     table_dir = f"{root}/curated"
-    create_table(spark, DEFAULT_TABLE, table_dir)
+    create_table(spark, run_table(root), table_dir)
     await_all(start_curate(curate_landing_lines(lines, coins), table_dir, f"{root}/_checkpoints/curate"))
-    sync_partitions(spark, DEFAULT_TABLE)
-    return answer_requests(read_table(spark, data_dir, "price_requests"), spark.table(DEFAULT_TABLE))
+    sync_partitions(spark, run_table(root))
+    return answer_requests(read_table(spark, data_dir, "price_requests"), spark.table(run_table(root)))
 
 
 def quotes_to_alerts(

@@ -27,7 +27,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DATE_PARAM = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$")
+_DATE_PARAM = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
 
 
 def parse_date_param(value: str | dt.date) -> dt.date:
@@ -37,7 +37,7 @@ def parse_date_param(value: str | dt.date) -> dt.date:
     """
     if isinstance(value, dt.date):
         return value
-    m = _DATE_PARAM.match(str(value))
+    m = _DATE_PARAM.fullmatch(str(value))
     if not m:
         raise ValueError(f"not a yyyy-M-d date: {value!r}")
     return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
