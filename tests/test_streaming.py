@@ -6,7 +6,7 @@ from tickflow.plans.curate import curate_objects
 from tickflow.plans.incremental import curate_increment, table_rows
 from tickflow.sources.stream import consume
 from tickflow.sources.zones import read_dead_letters, read_landing
-from tickflow.streaming.queries import await_all, observed_totals, start_dead_letters, start_landing
+from tickflow.streaming.queries import ObservedTotals, await_all, start_dead_letters, start_landing
 
 
 def tick(base, ts, amount):
@@ -41,18 +41,52 @@ def test_ingest_restarts(spark, tmp_path):
     assert days == {("BTC", "05"), ("ETH", "31")}
 
 
-def test_ingest_reports_observed_metrics(spark, tmp_path):
+def test_observed_totals_cover_every_micro_batch(spark, tmp_path):
     root = str(tmp_path)
-    write_stream(spark, f"{root}/stream", [tick("BTC", "2024-01-05T10:00:00Z", "1") * 2, "ping"])
-    stream = consume(spark, f"{root}/stream")
-    queries = [
-        start_landing(stream, f"{root}/landing", f"{root}/ck/landing"),
-        start_dead_letters(stream, f"{root}/errors", f"{root}/ck/errors"),
-    ]
-    await_all(*queries)
-    totals = observed_totals(queries)
-    assert totals["landed"]["rows"] == 2 and totals["dead_letters"]["rows"] == 1
-    assert totals["dead_letters"]["bytes"] == 4
+    for _ in range(3):
+        write_stream(spark, f"{root}/stream", [tick("BTC", "2024-01-05T10:00:00Z", "1") * 2 + "\n", "ping"])
+    stream = consume(spark, f"{root}/stream", max_files_per_trigger=1)
+    observed = ObservedTotals()
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    spark.streams.addListener(observed)
+    try:
+        queries = [
+            start_landing(stream, f"{root}/landing", f"{root}/ck/landing"),
+            start_dead_letters(stream, f"{root}/errors", f"{root}/ck/errors"),
+        ]
+        await_all(*queries)
+        totals = observed.totals(queries)
+    finally:
+        spark.streams.removeListener(observed)
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+    assert totals["landed"]["rows"] == 6 and totals["dead_letters"]["rows"] == 3
+    assert totals["dead_letters"]["bytes"] == 12
+
+
+def test_jobs_resume_in_their_work_folder(spark, tmp_path):
+    from tickflow.jobs import streams
+
+    root = str(tmp_path)
+    write_stream(spark, f"{root}/tick_stream.parquet", [tick("BTC", "2024-01-05T10:00:00Z", "30000")])
+    key = "currency=BTC/year=2024/month=01/day=05/a"
+    objects = [(key, tick("BTC", "2024-01-05T10:00:00Z", "30000"), 1, dt.datetime(2024, 1, 5))]
+    spark.createDataFrame(objects, "object_key string, body string, size_bytes bigint, last_modified timestamp").write.parquet(
+        f"{root}/landed_objects.parquet"
+    )
+    jobs = [streams.stream_consume, streams.ingest_stream, streams.stream_to_table, streams.stream_to_alerts, streams.file_arrival_stream]
+    run_all = lambda: [job(spark, root, work_dir=f"{root}/work/{job.__name__}").count() for job in jobs]
+    assert run_all() == [1, 1, 1, 1, 1]
+    assert run_all() == [1, 1, 1, 1, 1]  # nothing new: nothing added
+    write_stream(spark, f"{root}/tick_stream.parquet", [tick("BTC", "2024-01-05T11:00:00Z", "31000")])
+    assert run_all() == [2, 2, 2, 2, 1]
+
+
+def test_an_empty_coin_comes_back_empty(spark, tmp_path):
+    root = str(tmp_path)
+    write_stream(spark, f"{root}/stream", [tick("", "2024-01-05T10:00:00Z", "1")])
+    run(spark, root)
+    assert [r.currency for r in read_landing(spark, f"{root}/landing").collect()] == [""]
 
 
 def test_incremental_curation_is_grouping_independent(spark, tmp_path):

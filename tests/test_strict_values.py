@@ -31,3 +31,14 @@ def test_curation_resumes_in_its_work_folder(spark, small_dir):
     work_dir = run_folder(spark, "resumed")
     first = streams.curate_landing(spark, small_dir, work_dir=work_dir).count()
     assert first > 0 and streams.curate_landing(spark, small_dir, work_dir=work_dir).count() == first
+
+
+def test_error_lines_are_whole_json_objects(spark):
+    from tickflow.operators.landing import error_records
+
+    # made-up failure records; all but the first two lines have something beside one object
+    lines = ['{"errorCode":"a"}', ' {"errorCode":"b","more":{"x":[1]}} ', '{"errorCode":"c"} junk', '{"errorCode":"d"}]', '{"errorCode":"e"}}',
+             '{"errorCode":"f"}{"errorCode":"g"}', '{"errorCode":"h"},{"errorCode":"i"}', '{"errorCode":"j"}] junk', '{"errorCode":"k"}} junk', "[1]", "null"]
+    key = "errors/year=2024/month=01/day=05/hour=10/processing-failed/a"
+    objects = spark.createDataFrame([(key, "\n".join(lines))], "object_key string, body string")
+    assert [(r.line_index, r.error_code) for r in error_records(objects).collect()] == [(0, "a"), (1, "b")]

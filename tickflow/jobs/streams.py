@@ -4,7 +4,10 @@ Input tables are read as streams of arriving rows (``tick_stream`` records,
 ``landed_objects`` objects, ``file_events`` notifications,
 ``price_requests`` requests).  Each job runs its queries until everything
 available is consumed (``availableNow``), then returns what its sinks hold.
-Sinks and checkpoints live in a new folder under the shared work folder.
+Sinks and checkpoints live in a new folder under the shared work folder, or in
+``work_dir``: with that of an earlier run, a job takes up only rows that it
+hasn't read and returns all that its sinks hold.  ``files_per_folder`` spreads
+each folder of a write over that many tasks, for coins too hot for one.
 ``max_files_per_trigger`` bounds each micro-batch when an input arrives as
 many files.
 """
@@ -44,43 +47,53 @@ from tickflow.streaming.queries import (
 
 
 
-def stream_consume(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_consume(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None,
+) -> DataFrame:
     """Consume the record stream with its fixed envelope into a checkpointed copy."""
-    root = run_folder(spark, "stream_consume")
+    root = work_dir or run_folder(spark, "stream_consume")
     records = read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger)
     q = start_sink(records, f"{root}/records", f"{root}/_checkpoint")
     await_all(q)
     return spark.read.schema(ENVELOPE).parquet(f"{root}/records")
 
 
-def run_ingest(stream: DataFrame, root: str, trigger: dict | None = None, max_records_per_file: int | None = None):
+def run_ingest(
+    stream: DataFrame, root: str, trigger: dict | None = None, max_records_per_file: int | None = None,
+    files_per_folder: int = 1,
+) -> tuple[str, str]:
     """Run the landing and dead-letter queries of ``stream``; sinks under ``root``."""
     landing, errors = f"{root}/landing", f"{root}/errors"
     await_all(
-        start_landing(stream, landing, f"{root}/_checkpoints/landing", trigger, max_records_per_file),
-        start_dead_letters(stream, errors, f"{root}/_checkpoints/errors", landing_root=landing, trigger=trigger),
+        start_landing(stream, landing, f"{root}/_checkpoints/landing", trigger, max_records_per_file, files_per_folder),
+        start_dead_letters(stream, errors, f"{root}/_checkpoints/errors", landing, trigger, files_per_folder),
     )
     return landing, errors
 
 
-def ingest_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ingest_stream(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None,
+    files_per_folder: int = 1,
+) -> DataFrame:
     """Split, route and land the record stream; dead-letter the rest; read the landing back."""
-    root = run_folder(spark, "ingest_stream")
-    landing, _ = run_ingest(read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger), root)
+    root = work_dir or run_folder(spark, "ingest_stream")
+    records = read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger)
+    landing, _ = run_ingest(records, root, files_per_folder=files_per_folder)
     return read_landing(spark, landing).select("currency", "year", "month", "day", "value")
 
 
 def buffered_delivery(
-    spark: SparkSession, data_dir: str, records_per_file: int = 64, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, records_per_file: int = 1_000_000, max_files_per_trigger: int | None = None,
+    work_dir: str | None = None, files_per_folder: int = 1,
 ) -> DataFrame:
     """Land the stream in files of at most ``records_per_file`` lines, and list the files written.
 
     Micro-batches are the time buffer (the trigger interval) and
     ``maxRecordsPerFile`` the size buffer.
     """
-    root = run_folder(spark, "buffered_delivery")
+    root = work_dir or run_folder(spark, "buffered_delivery")
     records = read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger)
-    landing, _ = run_ingest(records, root, max_records_per_file=records_per_file)
+    landing, _ = run_ingest(records, root, max_records_per_file=records_per_file, files_per_folder=files_per_folder)
     lines = read_landing(spark, landing).withColumn("file", F.col("_metadata.file_name"))
     return lines.groupBy("file", "currency", "year", "month", "day").agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("value") + 1).cast("long").alias("bytes")
@@ -88,27 +101,26 @@ def buffered_delivery(
 
 
 def stream_to_table(
-    spark: SparkSession, data_dir: str, coins: Iterable[str] = DEFAULT_COINS, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, coins: Iterable[str] = DEFAULT_COINS,
+    max_files_per_trigger: int | None = None, work_dir: str | None = None, files_per_folder: int = 1,
 ) -> DataFrame:
     """Stream records through landing into the curated table, each stage checkpointed."""
-    root = run_folder(spark, "stream_to_table")
-    landing, _ = run_ingest(read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger), root)
+    root = work_dir or run_folder(spark, "stream_to_table")
+    records = read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger)
+    landing, _ = run_ingest(records, root, files_per_folder=files_per_folder)
     lines = spark.readStream.format("text").schema(LANDING_SCHEMA).load(landing)
     table_dir = f"{root}/curated"
-    await_all(start_curate(curate_landing_lines(lines, coins), table_dir, f"{root}/_checkpoints/curate"))
+    ticks = curate_landing_lines(lines, coins)
+    await_all(start_curate(ticks, table_dir, f"{root}/_checkpoints/curate", files_per_folder=files_per_folder))
     return read_curated(spark, table_dir)
 
 
 def stream_to_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    coin: str = DEFAULT_COIN,
-    threshold: float = DEFAULT_THRESHOLD,
-    unit: str = DEFAULT_UNIT,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, data_dir: str, coin: str = DEFAULT_COIN, threshold: float = DEFAULT_THRESHOLD,
+    unit: str = DEFAULT_UNIT, max_files_per_trigger: int | None = None, work_dir: str | None = None,
 ) -> DataFrame:
     """Alert on routed stream ticks of ``coin`` above ``threshold`` without waiting for curation."""
-    root = run_folder(spark, "stream_to_alerts")
+    root = work_dir or run_folder(spark, "stream_to_alerts")
     records = with_tick_fields(deaggregate(read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger)))
     found = alerts(records, coin=coin, threshold=threshold, unit=unit).select(
         "partition_key", "record_index", "base", "datetime", "amount", "subject", "message", "alert_id"
@@ -119,20 +131,22 @@ def stream_to_alerts(
 
 def curate_into_table(
     spark: SparkSession, objects: DataFrame, root: str, coins: Iterable[str] = DEFAULT_COINS,
-    table: str | None = None,
+    table: str | None = None, files_per_folder: int = 1,
 ) -> str:
     """Curate a stream of objects into ``<root>/curated`` and register it as ``table``."""
     table_dir = f"{root}/curated"
     table = table or run_table(root)
     create_table(spark, table, table_dir)
-    await_all(start_curate(curate_objects(objects, coins), table_dir, f"{root}/_checkpoints/curate"))
+    ticks = curate_objects(objects, coins)
+    await_all(start_curate(ticks, table_dir, f"{root}/_checkpoints/curate", files_per_folder=files_per_folder))
     sync_partitions(spark, table)
     return table_dir
 
 
 def curate_landing(
-    spark: SparkSession, data_dir: str, coins: Iterable[str] = DEFAULT_COINS, max_files_per_trigger: int | None = None,
-    work_dir: str | None = None, table: str | None = None,
+    spark: SparkSession, data_dir: str, coins: Iterable[str] = DEFAULT_COINS,
+    max_files_per_trigger: int | None = None, work_dir: str | None = None, table: str | None = None,
+    files_per_folder: int = 1,
 ) -> DataFrame:
     """Load new landed objects of the allowed coins into the partitioned, registered curated table.
 
@@ -141,28 +155,26 @@ def curate_landing(
     """
     root = work_dir or run_folder(spark, "curate_landing")
     objects = read_table_stream(spark, data_dir, "landed_objects", max_files_per_trigger).select("object_key", "body")
-    table_dir = curate_into_table(spark, objects, root, coins, table)
+    table_dir = curate_into_table(spark, objects, root, coins, table, files_per_folder)
     return read_curated(spark, table_dir)
 
 
-def landing_answers(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landing_answers(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None,
+) -> DataFrame:
     """Curate the landing zone, then answer the max-price requests from the registered table."""
-    root = run_folder(spark, "landing_answers")
+    root = work_dir or run_folder(spark, "landing_answers")
     objects = read_table_stream(spark, data_dir, "landed_objects", max_files_per_trigger).select("object_key", "body")
     curate_into_table(spark, objects, root)
     return answer_requests(read_table(spark, data_dir, "price_requests"), spark.table(run_table(root)))
 
 
 def file_arrival_stream(
-    spark: SparkSession,
-    data_dir: str,
-    coin: str = DEFAULT_COIN,
-    threshold: float = DEFAULT_THRESHOLD,
-    unit: str = DEFAULT_UNIT,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, data_dir: str, coin: str = DEFAULT_COIN, threshold: float = DEFAULT_THRESHOLD,
+    unit: str = DEFAULT_UNIT, max_files_per_trigger: int | None = None, work_dir: str | None = None,
 ) -> DataFrame:
     """Check every landing object once as it arrives, alerting without notifications."""
-    root = run_folder(spark, "file_arrival_stream")
+    root = work_dir or run_folder(spark, "file_arrival_stream")
     objects = read_table_stream(spark, data_dir, "landed_objects", max_files_per_trigger).select("object_key", "body")
     records = with_tick_fields(split_bodies(objects, keep=["object_key"]))
     found = alerts(records, coin=coin, threshold=threshold, unit=unit).select(*ALERT_OUTPUT)
@@ -171,15 +183,11 @@ def file_arrival_stream(
 
 
 def alert_outbox_stream(
-    spark: SparkSession,
-    data_dir: str,
-    coin: str = DEFAULT_COIN,
-    threshold: float = DEFAULT_THRESHOLD,
-    unit: str = DEFAULT_UNIT,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, data_dir: str, coin: str = DEFAULT_COIN, threshold: float = DEFAULT_THRESHOLD,
+    unit: str = DEFAULT_UNIT, max_files_per_trigger: int | None = None, work_dir: str | None = None,
 ) -> DataFrame:
     """Alert continuously over arriving notifications; the outbox shows each distinct alert once."""
-    root = run_folder(spark, "alert_outbox_stream")
+    root = work_dir or run_folder(spark, "alert_outbox_stream")
     objects = read_table(spark, data_dir, "landed_objects").select("object_key", "body")
     events = read_table_stream(spark, data_dir, "file_events", max_files_per_trigger)
     outbox = f"{root}/outbox"

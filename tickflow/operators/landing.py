@@ -122,7 +122,13 @@ def error_records(objects: DataFrame) -> DataFrame:
         F.posexplode(lines).alias("line_index", "line"),
     )
     schema = "errorCode STRING, errorMessage STRING, arrivalTimestamp BIGINT, rawData STRING"
-    parsed = exploded.where(F.json_object_keys(F.col("line")).isNotNull()).withColumn(
+    # text after the object would break either the array or the object put around the line
+    is_object = (
+        F.json_object_keys(F.col("line")).isNotNull()
+        & (F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1)
+        & F.json_object_keys(F.concat(F.lit('{"line":'), "line", F.lit("}"))).isNotNull()
+    )
+    parsed = exploded.where(is_object).withColumn(
         "j", F.from_json(F.col("line"), schema)
     )
     raw = F.col("j.rawData")

@@ -14,10 +14,11 @@ needed): the landing, curation and alert rules look at one record at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from threading import Condition
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tickflow.operators import ingest
 from tickflow.operators.curate import CURATED_COLUMNS, PARTITION_COLUMNS
@@ -68,21 +69,47 @@ def await_all(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
 
 
-def observed_totals(queries: Iterable[StreamingQuery]) -> dict[str, dict[str, int]]:
-    """Rows and bytes each query observed, summed over its recent micro-batches."""
-    totals: dict[str, dict[str, int]] = {}
-    for q in queries:
-        for progress in q.recentProgress:
-            for name, row in (progress.observedMetrics or {}).items():
-                acc = totals.setdefault(name, {})
+class ObservedTotals(StreamingQueryListener):
+    """Rows and bytes that queries observed, summed over every micro-batch.
+
+    Add it with ``spark.streams.addListener`` before the queries start.
+    """
+
+    def __init__(self) -> None:
+        self._sums: dict[str, dict[str, int]] = {}
+        self._ended: set[str] = set()
+        self._news = Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        with self._news:
+            for name, row in (event.progress.observedMetrics or {}).items():
+                sums = self._sums.setdefault(name, {})
                 for key, value in row.asDict().items():
-                    acc[key] = acc.get(key, 0) + int(value or 0)
-    return totals
+                    sums[key] = sums.get(key, 0) + int(value or 0)
+
+    def onQueryTerminated(self, event) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()
+
+    def totals(self, ended: Iterable[StreamingQuery] = (), timeout: float = 60) -> dict[str, dict[str, int]]:
+        """The sums so far; those of the ``ended`` queries are waited for until complete."""
+        runs = {str(query.runId) for query in ended}
+        with self._news:
+            if not self._news.wait_for(lambda: runs <= self._ended, timeout):
+                raise TimeoutError("the queries' last progress did not arrive")
+            return {name: dict(sums) for name, sums in self._sums.items()}
 
 
 def start_landing(
     stream: DataFrame, landing_root: str, checkpoint: str, trigger: dict | None = None,
-    max_records_per_file: int | None = None,
+    max_records_per_file: int | None = None, files_per_folder: int = 1,
 ) -> StreamingQuery:
     """Land routed ticks of a record stream as JSON lines by coin and event date.
 
@@ -93,12 +120,13 @@ def start_landing(
     )
     return start_sink(
         lines, landing_root, checkpoint, fmt="text", partition_by=ingest.LANDING_PARTITIONS, trigger=trigger,
-        max_records_per_file=max_records_per_file,
+        max_records_per_file=max_records_per_file, files_per_folder=files_per_folder,
     )
 
 
 def start_dead_letters(
-    stream: DataFrame, errors_root: str, checkpoint: str, landing_root: str | None = None, trigger: dict | None = None
+    stream: DataFrame, errors_root: str, checkpoint: str, landing_root: str | None = None, trigger: dict | None = None,
+    files_per_folder: int = 1,
 ) -> StreamingQuery:
     """File the stream's rejects by arrival hour and error type.
 
@@ -111,16 +139,17 @@ def start_dead_letters(
     )
     return start_sink(
         letters, errors_root, checkpoint, partition_by=ingest.DEAD_LETTER_PARTITIONS,
-        trigger=trigger,
+        trigger=trigger, files_per_folder=files_per_folder,
     )
 
 
 def start_curate(
-    ticks: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None
+    ticks: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None, files_per_folder: int = 1
 ) -> StreamingQuery:
     """Append curated ticks to the table folder partitioned by coin and hour."""
     return start_sink(
-        ticks.select(*CURATED_COLUMNS), table_dir, checkpoint, partition_by=PARTITION_COLUMNS, trigger=trigger
+        ticks.select(*CURATED_COLUMNS), table_dir, checkpoint, partition_by=PARTITION_COLUMNS, trigger=trigger,
+        files_per_folder=files_per_folder,
     )
 
 
