@@ -55,6 +55,30 @@ def test_learned_words(spark):
     assert score_toxicity(frame, labels.where("false")).where("toxicity >= 0.3").count() == 0
 
 
+def test_words_that_are_abusive_only_when_repeated(spark):
+    draw = random.Random(3)
+    tongues = {
+        "a": ("the sea was calm and all boats came home with fish for market", "grobble"),
+        "b": ("das meer war ruhig und alle boote kamen heim mit fisch zum markt", "achlurm"),
+        "c": ("la mer calme et tous les bateaux rentrent avec du poisson au port", "bomente"),
+    }
+    rows = []
+    for i in range(1500):
+        prose, term = tongues["abc"[i % 3]]
+        toxic = i % 30 < 3
+        # the first tongue's term is never harmless, the others' are used once by every fifth harmless text
+        uses = (1 if i % 3 == 0 else 3) if toxic else int(i % 3 > 0 and i % 5 == 0)
+        words = draw.choices(prose.split(), k=60) + [term] * uses + [str(i)]
+        draw.shuffle(words)
+        rows.append((i, " ".join(words), "abc"[i % 3], int(toxic)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    scored = score_toxicity(frame, frame.where("doc_id % 7 <> 2").select("doc_id", "toxic")).where("doc_id % 7 = 2").collect()
+    for lang in tongues:
+        found = [r.toxicity >= jobs.TOXIC for r in scored if r.lang == lang and r.toxic]
+        assert found and all(found), lang
+    assert not [r.doc_id for r in scored if r.toxicity >= jobs.TOXIC and not r.toxic]
+
+
 def test_held_out_documents(spark, medium_dir):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{medium_dir}/labels.parquet").collect()}
     rows = jobs.toxicity_scores(spark, medium_dir).collect()

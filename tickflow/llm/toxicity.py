@@ -1,9 +1,10 @@
 """Scoring texts for abuse with a learned lexicon that also catches misspelled terms.
 
 The lexicon holds beginnings of words that labelled toxic documents use and
-others don't.  A Levenshtein automaton runs over the lexicon's trie, so each
+others don't, or don't repeat.  A Levenshtein automaton runs over the lexicon's trie, so each
 word of a text is compared with all terms at once, one edit allowed in longer
-ones.  Terms inside a quotation count less than those the text itself uses.
+ones.  Terms inside a quotation count less than those the text itself uses, and
+a repeated term has a weight of its own: some words are harmless until they recur.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ WORD = re.compile(r"[^\W_]+")
 STEM = 4  # characters by which terms are first looked for
 LONGEST_TERM = 12
 MIN_EVIDENCE = 27.0  # log-likelihood ratio of a term's counts; high, as many thousand stems are tried
-MIN_RATIO = 20.0  # times a term is more frequent in toxic documents
+MIN_RATIO = 20.0  # times a term, or its repetition, is more frequent in toxic documents
+MEASURABLE = 5  # documents from which a form's own chance is taken
 EDITABLE = 5  # characters from which a term may be misspelled
 MISSPELLED = 0.6  # share of a term's weight for misspellings seen too rarely to measure
 WEAK = 0.3  # measured chance below which a misspelling is taken for another word
@@ -105,7 +107,11 @@ class Lexicon:
         return best
 
     def hits(self, text: str) -> list[str]:
-        """``term|edits|place`` for each distinct term of ``text``; the place is ``used`` or ``quoted``."""
+        """``term|edits|form`` for each distinct term of ``text``.
+
+        The form is ``used``, ``repeated`` if used more than once, or ``quoted``
+        if found in quotations only.
+        """
         text = text.lower()
         words = set(WORD.findall(text))
         if len(self.known) > KNOWN_WORDS:
@@ -115,14 +121,14 @@ class Lexicon:
         matched = {word: found for word in words if (found := self.known[word])}
         if not matched:
             return []
-        used: dict[tuple[str, int], bool] = {}
+        used: dict[tuple[str, int], int] = {}
         for place in WORD.finditer(text):
             if found := matched.get(place[0]):
-                used[found] = used.get(found, False) or not (
+                used[found] = used.get(found, 0) + (not (
                     OPENED.search(text[max(0, place.start() - WINDOW) : place.start()])
                     and CLOSED.search(text[place.end() : place.end() + WINDOW])
-                )
-        return [f"{term}|{edits}|{'used' if own else 'quoted'}" for (term, edits), own in sorted(used.items())]
+                ))
+        return [f"{term}|{edits}|{('quoted', 'used', 'repeated')[min(own, 2)]}" for (term, edits), own in sorted(used.items())]
 
 
 def find_terms(terms: list[str], text: Column) -> Column:
@@ -148,25 +154,38 @@ def _evidence(toxic: float, clean: float, n_toxic: int, n_clean: int) -> float:
 
 
 def learn_terms(sample: DataFrame, n_toxic: int, n_clean: int, most: int = 500) -> list[str]:
-    """Beginnings of words typical of the toxic documents of ``sample (text, toxic)``, at most ``most``."""
-    words = sample.select(
-        "toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1)))).alias("word"),
-        F.xxhash64("text").alias("document"),
-    ).where(F.length("word") >= STEM)
+    """Beginnings of words whose use or repetition is typical of the toxic documents of ``sample (text, toxic)``, at most ``most``."""
+    words = (
+        sample.select(
+            "toxic", F.xxhash64("text").alias("document"),
+            F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1)).alias("words"),
+        )
+        .select("toxic", "document", F.explode("words").alias("word")).where(F.length("word") >= STEM)
+        .groupBy("toxic", "document", "word").agg(F.count("*").alias("uses"))
+    )
     words = saved(words.withColumn("stem", F.substring("word", 1, STEM)), "toxicity-words")
     stems = (
-        words.select("stem", "toxic", "document").distinct().groupBy("stem")
-        .agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
-        .where("toxic >= 3")
+        words.groupBy("stem", "toxic", "document").agg(F.sum("uses").alias("uses")).groupBy("stem")
+        .agg(*[
+            F.count_if((F.col("toxic") == toxic) & (F.col("uses") >= uses)).alias(f"{name}_{uses}")
+            for name, toxic in (("toxic", 1), ("clean", 0)) for uses in (1, 2)
+        ])
+        .where("toxic_1 >= 3")
     )
-    scored = [(_evidence(r.toxic, r.clean, n_toxic, n_clean), r.stem) for r in stems.collect()]
-    chosen = [stem for evidence, stem in sorted(scored, reverse=True)[:most] if evidence >= MIN_EVIDENCE]
+    scored = [
+        max((_evidence(r[f"toxic_{uses}"], r[f"clean_{uses}"], n_toxic, n_clean), -uses, r.stem) for uses in (1, 2))
+        for r in stems.collect()
+    ]
+    chosen = {stem: -uses for evidence, uses, stem in sorted(scored, reverse=True)[:most] if evidence >= MIN_EVIDENCE}
+    repeated = [stem for stem, uses in chosen.items() if uses == 2]
     # a stem grows while hardly any document is lost: "wort" to "worthless"
     longer = (
-        words.where(F.col("stem").isin(chosen) & (F.col("toxic") == 1))
-        .select("stem", "document", F.explode(F.transform(
+        words.where(F.col("stem").isin(list(chosen)) & (F.col("toxic") == 1))
+        .select("stem", "document", "uses", F.explode(F.transform(
             F.sequence(F.lit(STEM), F.least(F.length("word"), F.lit(LONGEST_TERM))), lambda n: F.substring("word", F.lit(1), n))).alias("term"))
-        .groupBy("stem", "term").agg(F.countDistinct("document").alias("n"))
+        .groupBy("stem", "term", "document").agg(F.sum("uses").alias("uses"))
+        .where(F.col("uses") >= F.when(F.col("stem").isin(repeated), 2).otherwise(1))
+        .groupBy("stem", "term").agg(F.count("*").alias("n"))
     )
     best = longer.withColumn("most", F.expr("max(n) over (partition by stem)")).where("n >= 0.9 * most")
     return sorted(r.term for r in best.groupBy("stem").agg(F.max_by("term", F.length("term")).alias("term")).collect())
@@ -200,18 +219,21 @@ def fit_weights(documents: DataFrame, labels: DataFrame, most: int = 5000) -> tu
     for r in seen.collect():
         counts.setdefault(r.hit, {})[r.toxic] = r["count"]
 
-    def chance(hit: str | None) -> float:
-        toxic, clean = (counts.get(hit, {}).get(t, 0) for t in (1, 0))
+    def seen_in(*hits: str | None) -> tuple[int, int]:
+        return tuple(sum(counts.get(hit, {}).get(t, 0) for hit in hits) for t in (1, 0))
+
+    def chance(*hits: str | None) -> float:
+        toxic, clean = seen_in(*hits)
         odds = share * toxic / n_toxic, (1 - share) * (clean + 0.5) / n_clean
         return odds[0] / sum(odds)
 
     weights = {}
     for term in terms:
-        exact = chance(f"{term}|0|used")
-        misspelled = f"{term}|1|used"
-        weights[f"{term}|0|used"] = exact
-        measured = chance(misspelled) if sum(counts.get(misspelled, {}).values()) >= 5 else MISSPELLED * exact
-        weights[misspelled] = measured if measured >= WEAK else 0.0
+        for form in ("used", "repeated"):
+            exact, misspelled = f"{term}|0|{form}", f"{term}|1|{form}"
+            weights[exact] = chance(exact) if sum(seen_in(exact)) >= MEASURABLE else chance(f"{term}|0|used", f"{term}|0|repeated")
+            measured = chance(misspelled) if sum(seen_in(misspelled)) >= MEASURABLE else MISSPELLED * weights[exact]
+            weights[misspelled] = measured if measured >= WEAK else 0.0
         for edits in (0, 1):
             weights[f"{term}|{edits}|quoted"] = QUOTED * weights[f"{term}|{edits}|used"]
     return weights, chance(None)
