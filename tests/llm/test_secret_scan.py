@@ -44,6 +44,19 @@ def test_random_tokens_are_told_from_text(spark):
     assert len(found - set(range(200))) <= 15
 
 
+def test_random_values_after_any_name(spark):
+    draw = random.Random(6)
+    lower = "abcdefghijklmnopqrstuvwxyz0123456789"
+    mixed = lower + lower[:26].upper()
+    forms = [("auth=", mixed, 40), ("PRIVATE_KEY=", mixed, 44), ("/get?sig=", "0123456789abcdef", 30), ("see ", lower, 32), ("id=", lower.upper(), 32)]
+    for before, symbols, n in forms:
+        keys = ["".join(draw.choices(symbols, k=n)) for _ in range(100)]
+        frame = spark.createDataFrame([(i, f"x {before}{key} y") for i, key in enumerate(keys)], "doc_id long, text string")
+        spans = {(s.start, s.end) for r in scan_secrets(frame).collect() for s in r.secrets}
+        found = sum(bool(r.secrets) for r in scan_secrets(frame).collect())
+        assert found >= 90 and spans == {(2 + len(before), 2 + len(before) + n)}, before
+
+
 def test_false_discovery_rule():
     assert failing_steps([(0, 100)], 0.05) > 1000
     assert failing_steps([(0, 90), (60, 10)], 0.05) == 60

@@ -22,12 +22,13 @@ FORMS = {
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+TOKEN = r"[A-Za-z0-9+/_-]{20,}=*"  # what follows a name and "=" is a token of its own
 DIGITS, UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Encodings from the narrowest: what a token must match, and the alphabet in its order.
 ENCODINGS = {
     "hex": (r"^(?=.*[0-9])(?=.*[a-fA-F])([0-9a-f]+|[0-9A-F]+)\z", DIGITS + "abcdef"),
     "base32": (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*\z", UPPER + "234567"),
+    "base36": (r"^(?=.*[0-9])(?=.*[a-zA-Z])([0-9a-z]+|[0-9A-Z]+)=*\z", DIGITS + UPPER.lower()),
     "base64": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+=*\z", UPPER + UPPER.lower() + DIGITS + "+/"),
 }
 Z_STEP = 0.1
@@ -81,7 +82,7 @@ def tested(found: Column) -> Column:
         name, z = F.lit(None).cast("string"), F.lit(None).cast("double")
         for encoding, (form, alphabet) in reversed(ENCODINGS.items()):
             token = span["token"]
-            if encoding == "hex":
+            if encoding in ("hex", "base36"):
                 token = F.lower(token)
             elif encoding == "base64":
                 token = F.translate(token, "-_", "+/")
@@ -116,7 +117,7 @@ def scan_secrets(documents: DataFrame, rate: float = 0.05) -> DataFrame:
 
     Offsets count code points, the end excluded; ``place`` ranks kinds that start
     together.  Kinds ``assign``, ``access`` and ``hex`` are known forms; ``random``
-    marks further tokens that pass for random.  A null text has no spans.  Other
+    marks tokens that pass for random and aren't marked ``hex``.  A null text has no spans.  Other
     columns are left out.
     """
     text = F.coalesce("text", F.lit(""))
@@ -134,7 +135,7 @@ def scan_secrets(documents: DataFrame, rate: float = 0.05) -> DataFrame:
     )
     bands: dict[tuple[str, int], list[tuple[int, int]]] = {}
     steps = found.select(F.explode("random").alias("t")).groupBy("t.encoding", "t.band", "t.step").count()
-    for encoding, band, step, n in steps.collect():  # at most 3 encodings x 31 bands x 1001 steps
+    for encoding, band, step, n in steps.collect():  # at most 4 encodings x 31 bands x 1001 steps
         bands.setdefault((encoding, band), []).append((step, n))
     cuts = {f"{encoding} {band}": failing_steps(counts, rate) for (encoding, band), counts in bands.items()}
     limits = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair]) if cuts else F.create_map(F.lit(""), F.lit(0))
