@@ -53,6 +53,20 @@ def test_small_rows(spark):
     assert find_leaks(frame.where("false"), benchmark).count() == 0 and find_leaks(frame, benchmark.where("false")).count() == 0
 
 
+def test_passages_with_other_ends(spark):
+    draw = random.Random(8)
+    prose = lambda n: " ".join(f"w{draw.randrange(3000)}" for _ in range(n))
+    items = {i: prose(12 + i % 40) for i in range(400)}
+    texts = {}
+    for i, text in items.items():
+        n = len(words(text)) - 4
+        replaced = n // 7  # as many last words as 75 % allows
+        texts[i] = f"{prose(10)} {' '.join(words(text)[: n + 4 - replaced])} {prose(replaced + 10)}"
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(frame, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()}
+    assert got == expected(texts, items) == {(i, i) for i in items}
+
+
 def test_fingerprints_of_near_texts_are_near(spark):
     base = [f"w{i}" for i in range(40)]
     rows = [(base, base), (base, [*base[1:], "x"]), (base, [f"v{i}" for i in range(40)])]

@@ -1,10 +1,9 @@
 """Finding benchmark items in training documents.
 
 Places where a document shares five words in a row with an item give windows of
-the item's size.  A window's SimHash fingerprint meets those of the items of its
-size through 16 blocks of 4 bits: two fingerprints at most 15 bits apart agree
-in at least one block, so no such pair is missed.  The pairs found are verified
-on all their shingles, each weighted by how often it occurs.
+the item's size.  Each is compared with that item on all their shingles, weighted
+by how often they occur.  Texts that are similar enough always share five words in
+a row, so no such pair is missed.
 """
 
 from __future__ import annotations
@@ -15,9 +14,7 @@ from pyspark.sql import functions as F
 from tickflow.llm.tables import WHITE_SPACE, bind, key_128, saved
 
 WIDTH = 5
-BLOCKS, BLOCK_BITS = 16, 4
-RADIUS = BLOCKS - 1
-MOST_BROADCAST = 1_000_000  # shingles or item blocks up to which the benchmark's side is sent to all executors
+MOST_BROADCAST = 1_000_000  # shingles or items up to which the benchmark's side is sent to all executors
 
 
 def split_words(text: Column) -> Column:
@@ -47,14 +44,6 @@ def fingerprint(words: Column) -> Column:
     return bind(F.transform(words, lambda w: F.xxhash64(w)), majority)
 
 
-def blocks(bits: Column) -> Column:
-    """The 16 blocks of a fingerprint, each with its place."""
-    return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda b: F.struct(
-        b.alias("block"),
-        F.call_function("shiftrightunsigned", bits, b * BLOCK_BITS).bitwiseAND(F.lit(2**BLOCK_BITS - 1)).alias("value"),
-    ))
-
-
 def numbered(hashes: Column) -> Column:
     """``hashes`` made distinct: a second equal one becomes another hash, and so on, so that sets weigh repeats."""
     return F.transform(hashes, lambda h, i: F.xxhash64(h, F.size(F.filter(hashes, lambda x, k: (x == h) & (k < i)))))
@@ -74,29 +63,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 75) ->
     are too short to tell and are left out, as are null texts.
     """
     items = benchmark.select("item_id", split_words(F.col("text")).alias("words")).where(F.size("words") >= WIDTH)
-    items = saved(items.select(
-        "item_id", F.size("words").alias("n"), shingles(F.col("words")).alias("hashes"), fingerprint(F.col("words")).alias("item_bits")
-    ), "leak-items")
-    known = saved(items.select("n", F.posexplode("hashes").alias("offset", "hash")).distinct(), "leak-shingles")
+    items = saved(items.select("item_id", F.size("words").alias("n"), shingles(F.col("words")).alias("hashes")), "leak-items")
+    known = saved(items.select("item_id", "n", F.posexplode("hashes").alias("offset", "hash")), "leak-shingles")
 
     texts = documents.select("doc_id", key_128(F.col("text")).alias("version"), split_words(F.col("text")).alias("words"))
     spots = texts.select("version", F.posexplode(shingles(F.col("words"))).alias("at", "hash")).join(_sized(known), "hash")
-    spots = spots.select("version", "n", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")).distinct()
-    places = saved(spots.groupBy("version").agg(F.collect_list(F.struct("start", "n")).alias("places")), "leak-places")
+    spots = spots.select("version", "n", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "item_id")
+    spots = spots.groupBy("version", "start", "n").agg(F.collect_set("item_id").alias("items"))
+    places = saved(spots.groupBy("version").agg(F.collect_list(F.struct("start", "n", "items")).alias("places")), "leak-places")
 
-    cut = lambda p: F.struct(p["start"].alias("start"), p["n"].alias("n"), F.slice("words", p["start"] + 1, p["n"]).alias("words"))
+    cut = lambda p: F.struct(p["start"].alias("start"), p["n"].alias("n"), p["items"].alias("items"), F.slice("words", p["start"] + 1, p["n"]).alias("words"))
     windows = texts.join(places, "version").select("doc_id", F.explode(F.transform("places", cut)).alias("w"))
-    windows = saved(windows.select(
-        "doc_id", "w.start", "w.n", fingerprint(F.col("w.words")).alias("bits"), shingles(F.col("w.words")).alias("seen")
-    ), "leak-windows")
-
-    spread = items.select("item_id", "n", "hashes", "item_bits", F.explode(blocks(F.col("item_bits"))).alias("b"))
-    near = (
-        windows.select("*", F.explode(blocks(F.col("bits"))).alias("b"))
-        .join(_sized(saved(spread, "leak-blocks")), ["n", "b"])
-        .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
-        .select("doc_id", "item_id", "start", "n", numbered(F.col("seen")).alias("seen"), numbered(F.col("hashes")).alias("item"))
-    )
+    windows = saved(windows.select("doc_id", "w.start", "w.n", "w.items", shingles(F.col("w.words")).alias("seen")), "leak-windows")
+    windows = saved(windows.withColumn("seen", numbered(F.col("seen"))), "leak-windows")
+
+    whole = saved(items.select("item_id", numbered(F.col("hashes")).alias("item")), "leak-items")
+    near = windows.select("doc_id", "start", "n", "seen", F.explode("items").alias("item_id")).join(_sized(whole), "item_id")
     shared = F.size(F.array_intersect("seen", "item"))
     return (
         near.select("*", shared.alias("shared"))
