@@ -8,7 +8,7 @@ cost no finished stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.byte_bpe import encode_texts
@@ -20,15 +20,9 @@ from tickflow.llm.tables import read_corpus, saved
 from tickflow.llm.toxicity import score_toxicity
 
 
-def _id() -> Column:
-    """``doc_id``, or a negative number made from the text for rows without one."""
-    return F.coalesce("doc_id", -F.abs(F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1))) - 1)
-
-
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but those whose id is in ``dropped (doc_id)``."""
-    rows = docs.select(_id().alias("id"), F.struct("*").alias("row"))
-    return rows.join(dropped.select(F.col("doc_id").alias("id")).distinct(), "id", "left_anti").select("row.*")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``key, row`` of every row of ``docs``; the key is the row's own, also among equal rows and those without an id."""
+    return saved(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,14 +43,21 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    groups = near_duplicate_groups(docs.select(_id().alias("doc_id"), "text"))
-    return _without(docs, groups.where("not kept"))
+    rows = _keyed(docs)
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
+    doc_id = F.col("row.doc_id")
+    kept = (
+        rows.select("key", F.struct(doc_id.isNull(), doc_id, "key").alias("place")).join(groups, "key")
+        .groupBy("component_id").agg(F.min("place").alias("first")).select("first.key")
+    )
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs.select(_id().alias("doc_id"), "text"), read_corpus(spark, sf_dir, "benchmark"))
-    return _without(docs, leaks)
+    rows = _keyed(docs)
+    leaks = find_leaks(rows.select(F.col("key").alias("doc_id"), "row.text"), read_corpus(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,6 +32,17 @@ def test_each_stage_keeps_clean_documents(spark, medium_dir):
     assert docs.where("doc_id is null").count() == 1
 
 
+def test_rows_that_share_an_id_or_have_none(spark, small_dir):
+    prose = lambda n: " ".join(f"w{n}x{i}" for i in range(60))
+    item = read_corpus(spark, small_dir, "benchmark").where("length(text) > 100").first().text
+    rows = [(1, prose(1)), (1, prose(1)), (None, prose(2)), (None, prose(2)), (9, prose(3)), (3, prose(3)), (9, prose(4)), (5, prose(5)), (5, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = lambda stage: sorted(((r.doc_id or 0, r.text) for r in stage(spark, docs, small_dir).collect()))
+    once = [(0, prose(2)), (1, prose(1)), (3, prose(3)), (5, prose(5)), (5, item), (9, prose(4))]
+    assert left(corpus_pipeline.drop_near_duplicates) == sorted(once)
+    assert left(corpus_pipeline.drop_leaks) == sorted((i or 0, text) for i, text in rows if text != item)
+
+
 def test_whole_tables(spark, small_dir, odd_dir):
     for data_dir in (small_dir, odd_dir):
         docs = corpus_pipeline.run(spark, data_dir)
