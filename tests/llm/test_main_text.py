@@ -21,6 +21,22 @@ PAGES = [
     (f"<article><!-- <p>no</p> --><p>{PROSE}</p><p class='un", PROSE),
 ]
 
+# Wrappers around a whole page, with names or elements that elsewhere mark what isn't its text.
+WRAPPERS = [
+    "<div class='content has-sidebar'>{}</div>", "<div class='page-with-menu'>{}</div>", "<body class=x><div id=a class='comments-open'>{}</div>",
+    "<form action='/'><nav><a href='/'>Home</a></nav>{}</form>", "<div class='sidebar-left'><article>{}</article></div>",
+    "<form><main>{}</main></form>", "<html><head><title>T</title><body>{}</body></html>", "<html><head><meta charset=utf-8><div>{}</div>",
+]
+
+
+def test_wrappers_keep_the_text(spark):
+    comment = f"<section id='comments'><article class='comment'><p>{PROSE}</p></article></section>"
+    pages = [wrapper.format(f"<p>{PROSE}</p><p>{PROSE} again</p>") for wrapper in WRAPPERS]
+    pages.append(f"<article><p>{PROSE}</p><p>{PROSE} again</p></article>{comment}")
+    frame = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    got = {r.page_id: r.text for r in extract_main_text(frame).collect()}
+    assert got == dict.fromkeys(range(len(pages)), f"{PROSE} {PROSE} again")
+
 
 def test_made_up_pages(spark):
     frame = spark.createDataFrame([(i, html, "old") for i, (html, _) in enumerate(PAGES)], "page_id long, html string, text string")

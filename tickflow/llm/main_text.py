@@ -40,30 +40,43 @@ MARKS = re.compile(
     r"cookies?|consent|gdpr|notices?|popup|modal|overlay|comments?|repl(?:y|ies)|disqus|share|sharing|social|related|"
     r"newsletter|subscri\w*|signup|login|pagination|pager|toolbar|skip)(?![a-z])"
 )
+# Class names that say what a page has or shows, such as "has-sidebar", "page-with-menu" and "comments-open".
+STATES = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|without|no)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled)(?!\S)")
+# A form that holds one of these before it ends is wrapped around the page.
+FORM_CONTENT = re.compile(r"<(/form|h1|nav|header|footer|article|main)(?=[\s/>])", re.I)
+UNSURE, SURE = 1, 2  # marked by a name or form, which may be a wrapper's; marked by the kind of element
 
 
-def _marked(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element begins a part of the page that isn't its main text."""
+def _marked(name: str, attributes: str, in_article: bool) -> int:
+    """Whether an element begins a part of the page that isn't its main text, and how surely."""
+    if name == "form":
+        return UNSURE
     if name in BOILERPLATE or (name == "header" and not in_article):
-        return True
+        return SURE
+    unsure = 0
     for key, *values in ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values).lower()
-        if key == "hidden" or (key == "role" and value in ROLES) or (key in ("class", "id") and MARKS.search(value)):
-            return name not in ("html", "body", "article", "main")
-    return False
+        if name in ("html", "body", "article", "main"):
+            return 0
+        if key == "hidden" or (key == "role" and value in ROLES):
+            return SURE
+        if key in ("class", "id") and MARKS.search(STATES.sub("", value)):
+            unsure = UNSURE
+    return unsure
 
 
 def read_blocks(html: str) -> list[tuple[str, float, bool, bool]]:
     """``(text, share of linked words, in an article, in a marked part)`` of each text block, in page order."""
     blocks, parts, linked = [], [], 0
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]  # open elements: name, in an article, in a marked part
+    stack: list[tuple[str, bool, int]] = [("", False, 0)]  # open elements: name, in an article, in a marked part
     links = at = 0
+    first_article = True
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append((text, min(1.0, linked / len(text.split())), stack[-1][1], stack[-1][2]))
+            blocks.append((text, min(1.0, linked / len(text.split())), stack[-1][1], bool(stack[-1][2])))
         parts.clear()
         linked = 0
 
@@ -98,10 +111,14 @@ def read_blocks(html: str) -> list[tuple[str, float, bool, bool]]:
                     break
         else:
             _, article, marked = stack[-1]
-            if name in ("p", "li") and stack[-1][0] == name:  # their end tags may be left out
+            if stack[-1][0] == "head" or (name in ("p", "li") and stack[-1][0] == name):  # their end tags may be left out
                 stack.pop()
                 _, article, marked = stack[-1]
-            marked = marked or _marked(name, attributes, article)
+            if name in ("body", "main") or (name == "article" and first_article and marked == UNSURE):
+                marked = 0  # what is around the main text is a wrapper, whatever its name
+            first_article = first_article and name != "article"
+            wraps = name == "form" and not marked and (inner := FORM_CONTENT.search(html, at)) and inner[1].lower() != "/form"
+            marked = max(marked, 0 if wraps else _marked(name, attributes, article))
             if name == "span" and marked and not stack[-1][2]:
                 end_block()
             stack.append((name, article or name in ("article", "main"), marked))
