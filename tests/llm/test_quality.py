@@ -54,3 +54,10 @@ def test_whole_table(spark, medium_dir):
     rows = jobs.quality_verdicts(spark, medium_dir).collect()
     assert {r.doc_id: counts(r) for r in rows} == {i: expected(t) for i, t in texts.items()}
     assert all(r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words) and r.kept <= (not r.base_failed) for r in rows)
+
+
+def test_outer_lines_keep_their_white_space(spark):
+    texts = {"x\r\nx\r\n": 1, " x\nx": 0, "\n\nx\nx\n\n": 1}
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    counted = measure(frame.withColumn("whole", F.col("text"))).collect()
+    assert {r.whole: r.n_dup_lines for r in counted} == texts

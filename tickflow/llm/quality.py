@@ -33,7 +33,7 @@ def measure(documents: DataFrame) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     kept = [c for c in documents.columns if c not in counts]
     text = F.btrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE))
-    with_word = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
+    with_word = F.filter(F.split(F.coalesce("text", F.lit("")), "\n", -1), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     words, starts, repeats = F.col("words"), F.col("starts"), F.col("repeats")
     # each step is a column of its own, so that nothing is worked out again for every element
     return (
