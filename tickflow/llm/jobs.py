@@ -12,12 +12,15 @@ from tickflow.llm.decontaminate import find_leaks
 from tickflow.llm.line_dedup import drop_common_lines
 from tickflow.llm.main_text import extract_main_text
 from tickflow.llm.near_dup import near_duplicate_groups
+from tickflow.llm.neighbours import nearest_neighbours
+from tickflow.llm.phrases import mine_phrases
 from tickflow.llm.quality import judge_quality
 from tickflow.llm.secret_scan import FORMS, scan_secrets
 from tickflow.llm.sharding import assign_shards
 from tickflow.llm.tables import read_corpus
 from tickflow.llm.toxicity import score_toxicity
 from tickflow.llm.warc import read_archives, write_archives
+from tickflow.llm.whitening import whiten_embeddings
 
 TOXIC = 0.3  # the score from which a document counts as toxic
 
@@ -104,3 +107,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and where it is."""
     documents, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_leaks(documents.select("doc_id", "text"), benchmark)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return mine_phrases(read_corpus(spark, data_dir, "documents").select("lang", "text"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, searched among all."""
+    embeddings = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's coordinates along the four components with the largest variance, scaled to unit variance."""
+    return whiten_embeddings(read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding"))
