@@ -1,10 +1,11 @@
 """Groups of near-duplicate documents by b-bit MinHash.
 
-Band hashes put similar texts into common buckets.  Within a bucket, members
-are compared with a few pivots instead of with each other, first by the bit
-counts of their packed signatures, then on their full shingle sets.  Buckets
-whose members are already in one group need no more comparisons; the others
-get further pivots until every member was compared with all outside its group.
+Band hashes put similar texts into common buckets.  Each bucket's members are
+compared with its most crowded one, which meets most others and usually is the
+text that they are copies of, first by the bit counts of their packed
+signatures, then on their full shingle sets.  Where that leaves a bucket with
+more than one group, texts of different groups are compared if they share one
+of their rarest shingles, as all texts that are similar enough do.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.components import smallest_reachable
-from tickflow.llm.shingles import HASHES, with_shingles, with_sketches
+from tickflow.llm.shingles import HASHES, near_candidates, with_shingles, with_sketches
 from tickflow.llm.tables import saved
 
 PERCENT = 75
@@ -21,17 +22,16 @@ PERCENT = 75
 MOST_BITS_APART = HASHES / 8 + 7 * (HASHES * 7 / 64) ** 0.5
 
 
-def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``pairs (a, b)`` whose shingle sets share at least 75 % of their union."""
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs (a, b)`` whose shingle ``sets`` share at least 75 % of their union."""
     pairs = saved(pairs, "near-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(with_shingles(documents.join(needed, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "near-sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - F.col("common")
-    return (
-        pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", F.size("set_a"), "set_a", "set_b", common.alias("common"))
-        .where(100 * F.col("common") >= PERCENT * union).select("a", "b")
+    return saved(
+        pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b", common.alias("common"))
+        .where(100 * F.col("common") >= PERCENT * union).select("a", "b"),
+        "near-links",
     )
 
 
@@ -41,55 +41,45 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     Documents are linked if their sets of 5-word shingles share at least 75 %
     of their union.  ``component_id`` is the smallest ``doc_id`` reachable over
     links, and ``kept`` marks the document that has it.  Texts without words,
-    null ones too, are linked with nothing.  Rows without a ``doc_id`` are
-    alone, and rows that share one are told apart only by their text.
+    null ones too, are linked with nothing, and rows without a ``doc_id`` are
+    alone.  Repeated rows are fine, but a ``doc_id`` must stand for one text:
+    of several, only one is compared with other documents.
     """
     sketched = saved(with_sketches(documents), "near-sketches")
     named = sketched.where("n_shingles > 0 and doc_id is not null")
     # equal sets are one class, compared once through its smallest document
     classes = saved(named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("a")), "near-classes")
-    links = named.join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("b"), "a").where("a <> b")
+    links = named.join(classes, ["set_a", "set_b"]).select("a", F.col("doc_id").alias("b")).where("a <> b")
     heads = named.join(classes.withColumnRenamed("a", "doc_id"), ["set_a", "set_b", "doc_id"], "left_semi")
     heads = saved(heads.select("doc_id", "bits", "bands").dropDuplicates(["doc_id"]), "near-heads")
     places = heads.select(F.explode("bands").alias("bucket"), "doc_id")
-    shared = saved(places.groupBy("bucket").count().where("count > 1").select("bucket"), "near-buckets")
-    places = saved(places.join(shared, "bucket").withColumn("group", F.col("doc_id")).withColumn("pivot", F.lit(False)), "near-places")
+    shared = saved(places.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "near-buckets")
+    places = saved(places.join(shared, "bucket"), "near-places")
 
-    found, groups, pivots = None, None, 1
-    while True:
-        spread = places.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.min("pivot").alias("done"))
-        unsettled = saved(spread.where("least < most and not done").select("bucket"), "near-buckets")
-        if unsettled.isEmpty():
-            break
-        places = saved(places.join(unsettled, "bucket"), "near-places")
-        # in each bucket, the smallest member of every hash slot that was no pivot yet
-        chosen = saved(
-            places.where("not pivot").groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(pivots)).alias("slot"))
-            .agg(F.min(F.struct("doc_id", "group")).alias("p")).select("bucket", "p.*").toDF("bucket", "by", "by_group"),
-            "near-pivots",
-        )
-        pairs = (
-            places.join(chosen, "bucket").where("group <> by_group")
-            .select(F.least("doc_id", "by").alias("a"), F.greatest("doc_id", "by").alias("b")).distinct()
-        )
-        bits = lambda name: heads.select(F.col("doc_id").alias(name), F.col("bits").alias(f"bits_{name}"))
-        apart = F.aggregate(
-            F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
-        )
-        similar = pairs.join(bits("a"), "a").join(bits("b"), "b").where(apart <= MOST_BITS_APART).select("a", "b")
-        new = saved(_linked(similar, documents), "near-links")
-        if groups is None or not new.isEmpty():
-            found = new if found is None else found.unionByName(new)
-            groups = saved(smallest_reachable(found), "near-groups")
-        places = saved(
-            places.join(chosen.select("bucket", F.col("by").alias("doc_id"), F.lit(True).alias("now")), ["bucket", "doc_id"], "left")
-            .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("bucket", "doc_id", F.coalesce("component", "group").alias("group"), (F.col("pivot") | F.col("now").isNotNull()).alias("pivot")),
-            "near-places",
-        )
-        pivots *= 16
+    crowds = saved(places.groupBy("doc_id").agg(F.sum("members").alias("crowd")), "near-crowds")
+    sets = saved(with_shingles(documents.join(crowds, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "near-sets")
+    pivots = (
+        places.join(crowds, "doc_id").groupBy("bucket").agg(F.max(F.struct("crowd", (-F.col("doc_id")).alias("before"))).alias("most"))
+        .select("bucket", (-F.col("most.before")).alias("pivot"))
+    )
+    pairs = (
+        places.join(saved(pivots, "near-pivots"), "bucket").where("doc_id <> pivot")
+        .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
+    )
+    bits = lambda name: heads.select(F.col("doc_id").alias(name), F.col("bits").alias(f"bits_{name}"))
+    apart = F.aggregate(
+        F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+    )
+    similar = saved(pairs, "near-pairs").join(bits("a"), "a").join(bits("b"), "b").where(apart <= MOST_BITS_APART).select("a", "b")
+    found = _linked(similar, sets)
+
+    groups = saved(smallest_reachable(found), "near-groups").select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    grouped = saved(places.join(groups, "doc_id", "left").select("bucket", "doc_id", F.coalesce("group", "doc_id").alias("group")), "near-places")
+    unsettled = grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    open_ = saved(grouped.join(saved(unsettled.select("bucket"), "near-buckets"), "bucket").select("doc_id", "group").distinct(), "near-open")
+    across = near_candidates(saved(sets.join(open_, "doc_id"), "near-sets"), PERCENT)
 
-    links = links.select("a", "b") if found is None else links.select("a", "b").unionByName(found)
+    links = links.unionByName(found).unionByName(_linked(across, sets))
     members = saved(smallest_reachable(links), "near-groups").withColumnRenamed("node", "doc_id")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return sketched.select("doc_id", "n_shingles").join(members, "doc_id", "left").select(

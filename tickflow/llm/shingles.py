@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-HASHES, ROWS_PER_BAND = 256, 5
+HASHES, ROWS_PER_BAND = 256, 6
 ROWS_AT_ONCE = 500
 
 _draw = np.random.default_rng(20240229)
@@ -101,3 +103,71 @@ def with_sketches(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_shingles long, set_a long, set_b long, bits array<long>, bands array<long>"
     )
+
+
+RARITY_COUNTERS = 2**18
+SIZE_STEP = 1.05
+
+
+def rarities(sets: DataFrame) -> np.ndarray:
+    """How often shingles occur in ``sets (shingles)``, added up in a fixed number of counters that hashes share."""
+    counts = sets.select(F.explode("shingles").alias("h")).groupBy(F.pmod("h", F.lit(RARITY_COUNTERS)).alias("slot")).count()
+    out = np.zeros(RARITY_COUNTERS, np.int64)
+    for r in counts.collect():  # one row for each counter at most
+        out[r.slot] = r["count"]
+    return out
+
+
+def _size_class(size: int) -> int:
+    return int(log(size) / log(SIZE_STEP) + 1e-9)
+
+
+def _rare_keys(rarity: np.ndarray, percent: int, probe: bool) -> Callable:
+    """Keys of which two sets share one if they share ``percent`` of their union.
+
+    Of sets with ``a <= b`` shingles, ``needed`` must be common, so one of the
+    ``a - needed + 1`` rarest of the smaller set is among the ``b - needed + 1``
+    rarest of the larger.  Smaller sets are filed under their size class; larger
+    ones look in every class that is near enough.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = lambda a, b: ceil(percent * (a + b) / (100 + percent) - 1e-9)
+        for batch in batches:
+            lists = batch.column("shingles")
+            for i, (node, group) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("group").to_pylist(), strict=True)):
+                hashes = lists[i].values.to_numpy()
+                size = len(hashes)
+                hashes = hashes[np.lexsort((hashes, rarity[hashes % RARITY_COUNTERS]))]
+                if probe:
+                    least = ceil(percent * size / 100)
+                    classes = range(_size_class(least), _size_class(size) + 1)
+                    lengths = [size - common(max(least, ceil(SIZE_STEP**c - 1e-9)), size) + 1 for c in classes]
+                else:
+                    classes, lengths = [_size_class(size)], [size - common(size, size) + 1]
+                places = np.concatenate([np.arange(n) for n in lengths])
+                constant = lambda value, kind: pa.array(np.full(len(places), value), kind)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[places]), pa.array(np.repeat(list(classes), lengths), pa.int32()), constant(node, pa.int64()),
+                     constant(group, pa.int64()), constant(size, pa.int32()), pa.array(places, pa.int32())],
+                    names=["shingle", "class", "doc_id", "group", "size", "place"],
+                )
+
+    return run
+
+
+def near_candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` of each pair in ``sets (doc_id, group, shingles)`` that may share ``percent`` of its union, from different groups."""
+    rarity = rarities(sets)
+    schema = "shingle long, class int, doc_id long, group long, size int, place int"
+    keys = lambda probe, side: sets.select("doc_id", "group", "shingles").mapInArrow(_rare_keys(rarity, percent, probe), schema).select(
+        "shingle", "class", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "group", "size", "place")]
+    )
+    needed = F.ceil(F.lit(percent) * (F.col("size_a") + F.col("size_b")) / (100 + percent) - 1e-9)
+    near = (
+        (F.col("group_a") != F.col("group_b")) & (F.col("size_a") <= F.col("size_b"))
+        & (F.col("place_a") <= F.col("size_a") - needed) & (F.col("place_b") <= F.col("size_b") - needed)
+    )
+    small, large = keys(False, "a"), keys(True, "b")
+    return small.join(large, [small["shingle"] == large["shingle"], small["class"] == large["class"], near]).select(
+        F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")
+    ).distinct()
