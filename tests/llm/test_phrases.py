@@ -48,7 +48,7 @@ def test_small_rows(spark):
 def test_frequent_parts_match_counts():
     draw = np.random.default_rng(2)
     sequence = np.where(draw.random(20_000) < 0.1, 0, draw.zipf(1.4, 20_000) % 50 + 1).astype(np.int32)
-    columns, times = phrases.counted(phrases.suffixes(sequence))
+    columns, times = phrases.counted(phrases.suffixes(np.append(sequence, np.int32(0))))
     got = {
         tuple(columns[:length, s].tolist()): f
         for length, found, sums in phrases.frequent_parts(columns, times, 10) for s, f in zip(found, sums.tolist(), strict=True)

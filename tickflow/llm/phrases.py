@@ -23,7 +23,7 @@ from tickflow.session import shuffle_partitions
 LONGEST = 4
 PIECE_ENDS = b".,;:!?\n\x0B\x0C\r"
 _PLAIN = bytes(10 if b in PIECE_ENDS else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-CHARS_AT_ONCE = 16_000_000
+CHARS_AT_ONCE = 6_000_000
 SUFFIXES_PER_TASK = 1_000_000
 MOST_HOT = 100_000  # one leading phrase may hold this share of all words before it is split by its next word
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -43,13 +43,15 @@ def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary, out
 
 
-def suffixes(sequence: np.ndarray) -> np.ndarray:
-    """The suffixes in ``sequence``: each word with up to three that follow it in its piece, then zeros."""
-    padded = np.concatenate([sequence, np.zeros(LONGEST, np.int32)])
-    columns = [sequence]
-    for k in range(1, LONGEST):
-        columns.append(np.where(columns[-1] == 0, 0, padded[k : k + len(sequence)]))
-    return np.stack(columns)[:, sequence > 0]
+def suffixes(sequence: np.ndarray, length: int = LONGEST) -> np.ndarray:
+    """The suffixes in ``sequence``: each word with those that follow it in its piece, up to ``length``, then zeros."""
+    starts = np.flatnonzero(sequence)
+    columns = np.zeros((length, len(starts)), np.int32)
+    columns[0] = sequence[starts]
+    for k in range(1, length):  # every piece ends with a zero, so a suffix that goes on has a next place
+        goes_on = np.flatnonzero(columns[k - 1])
+        columns[k, goes_on] = sequence[starts[goes_on] + k]
+    return columns
 
 
 def counted(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,21 +132,27 @@ def _is_hot(hot: Hot, lang: str, words: pa.Array, columns: np.ndarray, parents:
     return out
 
 
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+    """``(lang, words, sequence)`` of each slice, one at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            lang, words, sequence = (column[i] for column in batch.columns)
+            yield lang.as_py(), words.values, np.frombuffer(sequence.as_buffer(), np.int32)
+
+
 def _continuations(hot: Hot, length: int) -> Callable:
     """Counts, in each slice, the phrases of ``length`` words that continue a hot one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = pa.array(row["words"], pa.string())
-                columns = suffixes(np.frombuffer(row["sequence"], np.int32))
-                inside = np.ones(columns.shape[1], bool)
-                for k in range(1, length):
-                    inside = _is_hot(hot, row["lang"], words, columns[:k], inside)
-                phrases, times = counted(columns[:length, inside & (columns[length - 1] > 0)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["lang"]] * len(times), pa.string()), spell(words, phrases), pa.array(times, pa.int64())],
-                    names=["lang", "phrase", "f"],
-                )
+        for lang, words, sequence in _sequences(batches):
+            columns = suffixes(sequence, length)
+            inside = np.ones(columns.shape[1], bool)
+            for k in range(1, length):
+                inside = _is_hot(hot, lang, words, columns[:k], inside)
+            phrases, times = counted(columns[:, inside & (columns[-1] > 0)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(times), pa.string()), spell(words, phrases), pa.array(times, pa.int64())],
+                names=["lang", "phrase", "f"],
+            )
 
     return run
 
@@ -170,24 +178,22 @@ def _packed(lang: str, bucket: int, words: pa.Array, columns: np.ndarray, first:
 def _routed(hot: Hot, buckets: int) -> Callable:
     """Deals each slice's suffixes to ``buckets`` by their first words, as many as it takes to get past hot phrases."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = pa.array(row["words"], pa.string())
-                columns = suffixes(np.frombuffer(row["sequence"], np.int32))
-                hashes = np.concatenate([[0], pd.util.hash_array(np.array(row["words"], object), categorize=False)]).astype(np.uint64)
-                route, first, inside = hashes[columns[0]], np.ones(columns.shape[1], np.int8), np.ones(columns.shape[1], bool)
-                for k in range(1, LONGEST):
-                    inside = _is_hot(hot, row["lang"], words, columns[:k], inside)
-                    if not inside.any():
-                        break
-                    route[inside] = (route[inside] ^ (route[inside] >> np.uint64(29))) * _MIX + hashes[columns[k][inside]]
-                    first[inside] += 1
-                bucket = ((route ^ (route >> np.uint64(32))) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-                order = np.argsort(bucket, kind="stable")
-                columns, first, bucket = columns[:, order], first[order], bucket[order]
-                ends = [*np.flatnonzero(np.diff(bucket)) + 1, len(bucket)]
-                for start, end in zip([0, *ends], ends, strict=False):
-                    yield _packed(row["lang"], int(bucket[start]), words, columns[:, start:end], first[start:end])
+        for lang, words, sequence in _sequences(batches):
+            columns = suffixes(sequence)
+            hashes = np.concatenate([[0], pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)]).astype(np.uint64)
+            route, first, inside = hashes[columns[0]], np.ones(columns.shape[1], np.int8), np.ones(columns.shape[1], bool)
+            for k in range(1, LONGEST):
+                inside = _is_hot(hot, lang, words, columns[:k], inside)
+                if not inside.any():
+                    break
+                route[inside] = (route[inside] ^ (route[inside] >> np.uint64(29))) * _MIX + hashes[columns[k][inside]]
+                first[inside] += 1
+            bucket = ((route ^ (route >> np.uint64(32))) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+            order = np.argsort(bucket, kind="stable")
+            columns, first, bucket = columns[:, order], first[order], bucket[order]
+            ends = [*np.flatnonzero(np.diff(bucket)) + 1, len(bucket)]
+            for start, end in zip([0, *ends], ends, strict=False):
+                yield _packed(lang, int(bucket[start]), words, columns[:, start:end], first[start:end])
 
     return run
 
