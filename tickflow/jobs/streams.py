@@ -30,7 +30,7 @@ from tickflow.operators.peaks import daily_peaks
 from tickflow.operators.requests import ANSWER_COLUMNS, answer_requests
 from tickflow.plans.curate import curate_landing_lines, curate_objects
 from tickflow.session import run_folder
-from tickflow.sources.curated import create_table, read_curated, run_table, sync_partitions
+from tickflow.sources.curated import create_table, read_curated, restored_ticks, run_table, sync_partitions
 from tickflow.sources.outputs import ANSWER_SCHEMA, read_outbox
 from tickflow.sources.stream import ENVELOPE, consume
 from tickflow.sources.tables import read_table, read_table_stream
@@ -166,7 +166,7 @@ def landing_answers(
     root = work_dir or run_folder(spark, "landing_answers")
     objects = read_table_stream(spark, data_dir, "landed_objects", max_files_per_trigger).select("object_key", "body")
     curate_into_table(spark, objects, root)
-    return answer_requests(read_table(spark, data_dir, "price_requests"), spark.table(run_table(root)))
+    return answer_requests(read_table(spark, data_dir, "price_requests"), restored_ticks(spark.table(run_table(root))))
 
 
 def file_arrival_stream(
@@ -224,7 +224,7 @@ def quotes_to_answers(spark: SparkSession, data_dir: str, coins: Iterable[str] =
     create_table(spark, run_table(root), table_dir)
     await_all(start_curate(curate_landing_lines(lines, coins), table_dir, f"{root}/_checkpoints/curate"))
     sync_partitions(spark, run_table(root))
-    return answer_requests(read_table(spark, data_dir, "price_requests"), spark.table(run_table(root)))
+    return answer_requests(read_table(spark, data_dir, "price_requests"), restored_ticks(spark.table(run_table(root))))
 
 
 def quotes_to_alerts(

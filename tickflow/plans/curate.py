@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.keys import CURATED_DATA_KEY, data_key_parts
+from tickflow.functions.keys import CURATED_DATA_KEY, data_key_parts, in_coin_folders
 from tickflow.functions.numbers import read_float
 from tickflow.functions.records import field_is_string, field_text, split_objects
 from tickflow.operators.curate import DEFAULT_COINS, curate_records
@@ -34,7 +34,7 @@ def curate_landing_lines(
     lines: DataFrame, coins: Iterable[str] = DEFAULT_COINS, amount_type: str = "float"
 ) -> DataFrame:
     """Landing JSON lines (``value`` plus folder keys) of the allowed coins to curated ticks."""
-    allowed = lines.where(F.col("currency").isin(list(coins)))
+    allowed = lines.where(in_coin_folders(F.col("currency"), coins))
     return curate_records(with_tick_fields(allowed, record_col="value"), amount_type)
 
 

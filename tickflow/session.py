@@ -72,17 +72,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def by_folder(frame: DataFrame, columns: list[str], files_per_folder: int = 1) -> DataFrame:
-    """Hash-partition ``frame`` on the folder columns of a partitioned write.
-
-    Each task then writes whole folders (one file per folder and write),
-    and the write runs on as many tasks as the session's shuffle width,
-    which adaptive execution does not shrink.  ``files_per_folder`` > 1
-    spreads every folder over that many tasks by a hash of the whole row,
-    for folders too large for one task (a hot coin's day, for example).
+ROWS_PER_FILE = 5_000_000  # a batch write gives a folder one file for each so many rows
+
+
+def by_folder(frame: DataFrame, columns: list[str], files_per_folder: int | None = None, apart: int = 0) -> DataFrame:
+    """``frame`` dealt to tasks for a write partitioned by the folder ``columns``.
+
+    A task writes whole folders, one file each, and folders that differ only in
+    their last ``apart`` columns share a task, which saves creating their parents
+    again and again.  In a batch, folders are counted first: those of a parent too
+    large for one file are dealt out one by one, and those too large themselves
+    are spread over several tasks.  A stream can't be counted ahead; there,
+    ``files_per_folder`` spreads every folder over that many tasks, as it also
+    does for a batch if given.
     """
     width = shuffle_partitions(frame.sparkSession)
-    if files_per_folder <= 1:
-        return frame.repartition(width, *columns)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in frame.columns]), F.lit(files_per_folder))
-    return frame.repartition(width, *[F.col(c) for c in columns], salt)
+    row = F.xxhash64(*[F.col(c) for c in frame.columns])
+    if files_per_folder is not None or frame.isStreaming:
+        salt = [F.pmod(row, F.lit(files_per_folder))] if files_per_folder and files_per_folder > 1 else []
+        together = columns if salt else columns[: len(columns) - apart]
+        return frame.repartition(width, *[F.col(c) for c in together], *salt)
+    parents = columns[: len(columns) - apart]
+    sizes = frame.groupBy(*columns).agg(F.count("*").alias("_rows"))
+    large = sizes.groupBy(*parents).agg(F.sum("_rows").alias("_all"), F.collect_list(F.struct(*columns, "_rows")).alias("_folders"))
+    spread = F.ceil(F.col("_folder._rows") / ROWS_PER_FILE).cast("int").alias("_files")
+    large = large.where(F.col("_all") > ROWS_PER_FILE).select(F.explode("_folders").alias("_folder")).select(
+        *[F.col(f"_folder.{c}").alias(f"_{c}") for c in columns], spread
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
+    # folders of small parents have no entry: their tasks depend on the parent alone
+    own = [F.when(F.col("_files").isNotNull(), F.col(c)) for c in columns[len(parents):]]
+    return frame.join(large, same, "left").repartition(width, *parents, *own, F.pmod(row, "_files")).select(*frame.columns)

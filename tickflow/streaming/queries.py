@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from tickflow.functions.keys import coin_folder
 from tickflow.operators import ingest
-from tickflow.operators.curate import CURATED_COLUMNS, PARTITION_COLUMNS
+from tickflow.operators.curate import PARTITION_COLUMNS
 from tickflow.session import by_folder
+from tickflow.sources.curated import stored_ticks
 from tickflow.sources.zones import check_apart
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -38,6 +40,7 @@ def start_sink(
     name: str | None = None,
     max_records_per_file: int | None = None,
     files_per_folder: int = 1,
+    apart: int = 0,
 ) -> StreamingQuery:
     """Append ``frame`` to the file sink at ``path`` with its own checkpoint.
 
@@ -48,7 +51,7 @@ def start_sink(
     """
     partition_by = list(partition_by)
     if partition_by:
-        frame = by_folder(frame, partition_by, files_per_folder)
+        frame = by_folder(frame, partition_by, files_per_folder, apart)
     writer = frame.writeStream.format(fmt).outputMode("append").option("path", path).option(
         "checkpointLocation", checkpoint
     )
@@ -115,7 +118,8 @@ def start_landing(
 
     Each micro-batch reports ``landed`` rows and bytes in its progress.
     """
-    lines = ingest.landing_lines(ingest.routing_keys(ingest.deaggregate(stream))).observe(
+    lines = ingest.landing_lines(ingest.routing_keys(ingest.deaggregate(stream)))
+    lines = lines.withColumn("currency", coin_folder(F.col("currency"))).observe(
         "landed", F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("value")).alias("bytes")
     )
     return start_sink(
@@ -148,8 +152,8 @@ def start_curate(
 ) -> StreamingQuery:
     """Append curated ticks to the table folder partitioned by coin and hour."""
     return start_sink(
-        ticks.select(*CURATED_COLUMNS), table_dir, checkpoint, partition_by=PARTITION_COLUMNS, trigger=trigger,
-        files_per_folder=files_per_folder,
+        stored_ticks(ticks), table_dir, checkpoint, partition_by=PARTITION_COLUMNS, trigger=trigger,
+        files_per_folder=files_per_folder, apart=1,
     )
 
 
