@@ -85,3 +85,15 @@ def field_text(record: Column, name: str) -> Column:
         .when((token == F.lit("")) | (token == F.lit("null")), F.lit(None).cast("string"))
         .otherwise(token)
     )
+
+
+def members(record: Column) -> Column:
+    """The distinct ``(field, type)`` pairs of a flat object; types are string, number, boolean and null."""
+    pattern = F.lit(rf"({STRING}){WS}:{WS}({VALUE})")
+    kind = lambda token: (
+        F.when(token.startswith('"'), "string").when(token == "null", "null").when(token.isin("true", "false"), "boolean").otherwise("number")
+    )
+    return F.array_distinct(F.zip_with(
+        F.regexp_extract_all(record, pattern, F.lit(1)), F.regexp_extract_all(record, pattern, F.lit(2)),
+        lambda name, value: F.struct(_decode_string(name).alias("field"), kind(value).alias("type")),
+    ))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import peaks
+from tickflow.operators import candles, peaks
 from tickflow.operators.curate import PARTITION_COLUMNS
 from tickflow.operators.requests import answer_requests, parse_requests, response_bodies
 from tickflow.session import run_folder
@@ -67,6 +67,16 @@ def coin_peaks(spark, data_dir, start_date=DEFAULT_START, end_date=DEFAULT_END):
     return peaks.coin_peaks(_ticks(spark, data_dir), start_date, end_date)
 
 
+def hourly_candles(spark, data_dir):
+    """Opening, highest, lowest and closing price of every coin and hour."""
+    return candles.hourly_candles(_ticks(spark, data_dir))
+
+
+def feed_gaps(spark, data_dir):
+    """Every stretch of minutes in which a coin got no tick."""
+    return candles.feed_gaps(_ticks(spark, data_dir))
+
+
 def curated_rewrite(spark, data_dir, table: str | None = None):
     """Rewrite the curated ticks partitioned by coin and hour, register the table, read it back."""
     table_dir = run_folder(spark, "curated_rewrite")
@@ -131,5 +141,3 @@ def result_export(spark, data_dir):
     folder = f"{run_folder(spark, 'result_export')}/answers"
     export_csv(max_price_requests(spark, data_dir), folder)
     return read_csv_answers(spark, folder)
-
-

@@ -35,6 +35,7 @@ from tickflow.sources.outputs import ANSWER_SCHEMA, read_outbox
 from tickflow.sources.stream import ENVELOPE, consume
 from tickflow.sources.tables import read_table, read_table_stream
 from tickflow.sources.zones import LANDING_SCHEMA, read_landing
+from tickflow.streaming.peaks import read_live_peaks, start_live_peaks
 from tickflow.streaming.queries import (
     await_all,
     start_curate,
@@ -247,3 +248,18 @@ def quotes_to_alerts(
     )
     await_all(start_outbox(found, f"{root}/outbox", f"{root}/_checkpoint"))
     return read_outbox(spark, f"{root}/outbox", distinct=False).drop("alert_id")
+
+
+def live_peaks(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None,
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Every coin's peak price of each day, kept current from the record stream.
+
+    With a ``trigger`` such as ``{"processingTime": "1 minute"}`` this runs until
+    the query is stopped; ``read_live_peaks`` reads the peaks meanwhile.
+    """
+    root = work_dir or run_folder(spark, "live_peaks")
+    records = read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger)
+    await_all(start_live_peaks(records, f"{root}/peaks", f"{root}/_checkpoint", trigger))
+    return read_live_peaks(spark, f"{root}/peaks")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.keys import CURATED_DATA_KEY, DATA_KEY, data_key_parts, error_key_parts
-from tickflow.functions.records import field_is_string, field_text, split_objects
+from tickflow.functions.records import field_is_string, field_text, members, split_objects
 from tickflow.functions.times import exact_utc_instant
 
 TICK_FIELDS = ("amount", "base", "currency", "timestamp_utc")
@@ -142,3 +142,9 @@ def error_records(objects: DataFrame) -> DataFrame:
         F.timestamp_millis(F.col("j.arrivalTimestamp")).alias("arrival_ts"),
         F.when(valid_b64, F.try_to_binary(raw, F.lit("base64"))).alias("raw"),
     )
+
+
+def record_fields(objects: DataFrame) -> DataFrame:
+    """``field, type, records``: how many records of the data objects have each field with each JSON type."""
+    found = split_bodies(data_objects(objects)).select(F.explode(members(F.col("record"))).alias("m"))
+    return found.groupBy("m.field", "m.type").agg(F.count("*").alias("records"))
