@@ -2,10 +2,8 @@ import random
 import re
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tickflow.llm import jobs
-from tickflow.llm.decontaminate import find_leaks, fingerprint
+from tickflow.llm.decontaminate import find_leaks
 
 
 def words(text):
@@ -17,21 +15,24 @@ def shingles(found):
 
 
 def expected(texts, items):
-    """Pairs found by comparing every window that shares a shingle with the item."""
-    where = {}
-    for item_id, text in items.items():
-        if len(words(text)) >= 5:
-            for i in range(len(words(text)) - 4):
-                where.setdefault(tuple(words(text)[i : i + 5]), []).append((item_id, i))
+    """Pairs found by comparing every window of the item's size, wherever it begins."""
+    sizes = {i: (len(words(t)), shingles(words(t))) for i, t in items.items() if len(words(t)) >= 5}
+    holders = {}
+    for item_id, (_, item) in sizes.items():
+        for shingle in item:
+            holders.setdefault(shingle, set()).add(item_id)
     pairs = set()
     for doc_id, text in texts.items():
         found = words(text)
-        for at in range(len(found) - 4):
-            for item_id, i in where.get(tuple(found[at : at + 5]), ()):
-                item = shingles(words(items[item_id]))
-                seen = shingles(found[max(0, at - i) :][: len(words(items[item_id]))])
+        shared = {i for s in (shingles(found) if len(found) >= 5 else ()) for i in holders.get(s, ())}
+        for item_id in shared:
+            n, item = sizes[item_id]
+            near = [at for at in range(len(found) - 4) if tuple(found[at : at + 5]) in item]
+            for at in sorted({a for spot in near for a in range(max(0, spot - n), spot + 1)}):  # elsewhere nothing is shared
+                seen = shingles(found[at : at + n])
                 if 100 * (item & seen).total() >= 75 * (item | seen).total():
                     pairs.add((doc_id, item_id))
+                    break
     return pairs
 
 
@@ -67,12 +68,15 @@ def test_passages_with_other_ends(spark):
     assert got == expected(texts, items) == {(i, i) for i in items}
 
 
-def test_fingerprints_of_near_texts_are_near(spark):
-    base = [f"w{i}" for i in range(40)]
-    rows = [(base, base), (base, [*base[1:], "x"]), (base, [f"v{i}" for i in range(40)])]
-    bits = fingerprint(F.col("a")).bitwiseXOR(fingerprint(F.col("b")))
-    apart = [r[0] for r in spark.createDataFrame(rows, "a array<string>, b array<string>").select(F.bit_count(bits)).collect()]
-    assert apart[0] == 0 and apart[1] <= 15 < apart[2]
+def test_reordered_passages(spark):
+    draw = random.Random(5)
+    prose = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    items = {i: prose(60) for i in range(40)} | {40: ["so", "it", "is"] * 10}
+    texts = {i: [*prose(i), *words_[30:], *words_[:30], *prose(20)] for i, words_ in items.items()} | {100: [*items[3][5:], *items[3]]}
+    join = lambda rows: {i: " ".join(w) for i, w in rows.items()}
+    frame = lambda rows, key: spark.createDataFrame(list(join(rows).items()), f"{key} long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(frame(texts, "doc_id"), frame(items, "item_id")).collect()}
+    assert got == expected(join(texts), join(items)) and (100, 3) in got and {(i, i) for i in items} <= got
 
 
 def test_whole_table(spark, medium_dir):

@@ -21,7 +21,7 @@ def expected(pages):
 
 
 def test_small_rows(spark):
-    html = {1: None, 2: "", 3: "short", 4: "short", 9: "é" * 50, 8: "é" * 50, 7: "é" * 50, 10: "\r\n\r\n" * 50, 11: "<p>" * 500_000}
+    html = {-7: "-" * 200, -5: "-" * 200, 1: None, 2: "", 3: "short", 4: "short", 9: "é" * 50, 8: "é" * 50, 7: "é" * 50, 10: "\r\n\r\n" * 50, 11: "<p>" * 500_000}
     frame = spark.createDataFrame([(i, None if i == 3 else f"http://a.example/{i}\r\nx: y", h, "x") for i, h in html.items()],
                                   "page_id long, url string, html string, digest string")
     rows = read_archives(write_archives(frame)).collect()

@@ -1,20 +1,19 @@
 """Finding benchmark items in training documents.
 
-Places where a document shares five words in a row with an item give windows of
-the item's size.  Each is compared with that item on all their shingles, weighted
-by how often they occur.  Texts that are similar enough always share five words in
-a row, so no such pair is missed.
+Windows of an item's size begin wherever a document shares five words in a row
+with it.  Those with enough such places are compared with the item on all their
+shingles, weighted by how often they occur.  The window most like an item can be
+moved on until it begins with a shared place, so no similar passage is missed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.tables import WHITE_SPACE, bind, key_128, saved
+from tickflow.llm.tables import WHITE_SPACE, key_128, saved
 
 WIDTH = 5
-MOST_BROADCAST = 1_000_000  # shingles or items up to which the benchmark's side is sent to all executors
 
 
 def split_words(text: Column) -> Column:
@@ -31,27 +30,12 @@ def shingles(words: Column) -> Column:
     )).otherwise(F.array().cast("array<long>"))
 
 
-def fingerprint(words: Column) -> Column:
-    """A 64-bit SimHash: each bit is the majority of that bit over the words' hashes."""
-    def majority(hashes: Column) -> Column:
-        ones = lambda bit: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
-        return F.aggregate(
-            F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"),
-            lambda bits, bit: bits.bitwiseOR(
-                F.when(2 * ones(bit) > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(F.lit(0))),
-        )
-
-    return bind(F.transform(words, lambda w: F.xxhash64(w)), majority)
-
-
 def numbered(hashes: Column) -> Column:
     """``hashes`` made distinct: a second equal one becomes another hash, and so on, so that sets weigh repeats."""
-    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.size(F.filter(hashes, lambda x, k: (x == h) & (k < i)))))
-
-
-def _sized(side: DataFrame) -> DataFrame:
-    """``side``, sent to all executors in joins if its counted rows are few enough; else Spark joins by shuffling."""
-    return F.broadcast(side) if side.count() <= MOST_BROADCAST else side
+    earlier = lambda h, i: F.size(F.filter(hashes, lambda x, k: (x == h) & (k < i)))
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.transform(hashes, lambda h: F.xxhash64(h, F.lit(0)))).otherwise(
+        F.transform(hashes, lambda h, i: F.xxhash64(h, earlier(h, i)))
+    )
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 75) -> DataFrame:
@@ -64,12 +48,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 75) ->
     """
     items = benchmark.select("item_id", split_words(F.col("text")).alias("words")).where(F.size("words") >= WIDTH)
     items = saved(items.select("item_id", F.size("words").alias("n"), shingles(F.col("words")).alias("hashes")), "leak-items")
-    known = saved(items.select("item_id", "n", F.posexplode("hashes").alias("offset", "hash")), "leak-shingles")
+    known = saved(items.select("item_id", "n", F.size("hashes").alias("m"), F.explode("hashes").alias("hash")).distinct(), "leak-shingles")
 
     texts = documents.select("doc_id", key_128(F.col("text")).alias("version"), split_words(F.col("text")).alias("words"))
-    spots = texts.select("version", F.posexplode(shingles(F.col("words"))).alias("at", "hash")).join(_sized(known), "hash")
-    spots = spots.select("version", "n", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "item_id")
-    spots = spots.groupBy("version", "start", "n").agg(F.collect_set("item_id").alias("items"))
+    places = texts.select("version", F.size("words").alias("total"), F.posexplode(shingles(F.col("words"))).alias("at", "hash")).join(known, "hash")
+    places = places.select("version", "item_id", "n", "m", "at", F.least("m", F.col("total") - WIDTH + 1 - F.col("at")).alias("length")).distinct()
+    in_order = Window.partitionBy("version", "item_id").orderBy("at")
+    places = saved(places.withColumn("number", F.row_number().over(in_order)), "leak-places")
+    # a similar window holds so many shared places that the last of them needed still lies within it
+    needed = F.ceil(percent * (F.col("m") + F.col("length")) / (100 + percent) - 1e-9)
+    starts = places.withColumn("last", (F.col("number") + needed - 1).cast("int"))
+    ends = places.select("version", "item_id", F.col("number").alias("last"), F.col("at").alias("end"))
+    spots = starts.join(ends, ["version", "item_id", "last"]).where(F.col("end") < F.col("at") + F.col("length"))
+    spots = spots.groupBy("version", F.col("at").alias("start"), "n").agg(F.collect_set("item_id").alias("items"))
     places = saved(spots.groupBy("version").agg(F.collect_list(F.struct("start", "n", "items")).alias("places")), "leak-places")
 
     cut = lambda p: F.struct(p["start"].alias("start"), p["n"].alias("n"), p["items"].alias("items"), F.slice("words", p["start"] + 1, p["n"]).alias("words"))
@@ -78,7 +69,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 75) ->
     windows = saved(windows.withColumn("seen", numbered(F.col("seen"))), "leak-windows")
 
     whole = saved(items.select("item_id", numbered(F.col("hashes")).alias("item")), "leak-items")
-    near = windows.select("doc_id", "start", "n", "seen", F.explode("items").alias("item_id")).join(_sized(whole), "item_id")
+    near = windows.select("doc_id", "start", "n", "seen", F.explode("items").alias("item_id")).join(whole, "item_id")
     shared = F.size(F.array_intersect("seen", "item"))
     return (
         near.select("*", shared.alias("shared"))

@@ -115,7 +115,7 @@ def parse_record(record: bytes) -> dict:
     revisit = fields["warc-type"] == "revisit"
     if not revisit and (len(payload) != given or hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError(f"{fields.get('warc-record-id')}: its payload doesn't match its length and digest")
-    number = lambda name: int(digits) if (digits := re.sub(r"\D", "", fields.get(name, ""))) else None
+    number = lambda name: int(digits[0]) if (digits := re.search(r"-?\d+", fields.get(name, ""))) else None
     return {
         "page_id": number("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
         "refers_to": number("warc-refers-to"), "payload_bytes": given, "payload_digest": digest,
