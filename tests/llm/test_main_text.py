@@ -38,6 +38,22 @@ def test_wrappers_keep_the_text(spark):
     assert got == dict.fromkeys(range(len(pages)), f"{PROSE} {PROSE} again")
 
 
+def test_pages_without_an_article(spark):
+    links = lambda *names: "".join(f"<li><a href='/'>{name}</a></li>" for name in names)
+    pages = {  # made-up pages whose markup says little
+        f"<ul>{links('Home', 'News', 'Contact us')}</ul><p>{PROSE}</p><p>{PROSE} too</p><p><a href='/'>Imprint</a></p>": f"{PROSE} {PROSE} too",
+        f"<article><p class='share-price'>{PROSE}</p><section id='related-work'><p>{PROSE} too</p></section></article>": f"{PROSE} {PROSE} too",
+        f"<article><div class='notice-of-results'><p>{PROSE}</p></div><div class='share-buttons'>Send it</div></article>": PROSE,
+        f"<div>{links('Home', 'Shop')}</div><h1>The harbour after the storm</h1><div>{PROSE}</div><div>{PROSE * 3}</div>": f"The harbour after the storm {PROSE} {PROSE * 3}",
+        f"<ul>{links('One', 'Two', 'Three', 'Four', 'Five')}</ul>": "",
+        f"<article><p>{PROSE} </p></article>" + f"<ul>{links(*'abc')}</ul>" * 3000: PROSE,
+        f"<p>{PROSE}</p>" * 5000: " ".join([PROSE] * 5000),
+    }
+    frame = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    got = {r.page_id: r.text for r in extract_main_text(frame).collect()}
+    assert got == dict(enumerate(pages.values()))
+
+
 def test_made_up_pages(spark):
     frame = spark.createDataFrame([(i, html, "old") for i, (html, _) in enumerate(PAGES)], "page_id long, html string, text string")
     got = {r.page_id: r.text for r in extract_main_text(frame).collect()}

@@ -1,9 +1,9 @@
 """The main text of web pages, without menus, notices, adverts and the like.
 
 A page is read as a flat list of text blocks.  A decision tree, trained on the
-small labelled table in ``block_labels.csv``, keeps or drops each by its number
-of words and share of linked words, those of its neighbours, and whether it
-lies in an article or in a part of the page that is marked as something else.
+pages labelled in ``labelled_pages.txt``, keeps or drops each by its number of
+words and share of linked words, those of its neighbours, and whether it lies in
+an article or in a part of the page that is marked as something else.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_LABELS = Path(__file__).parent / "block_labels.csv"
+LABELLED_PAGES = Path(__file__).parent / "labelled_pages.txt"
+FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "article", "marked"]
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S
@@ -34,11 +35,16 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 BOILERPLATE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"}
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|itemprop)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?(?=[\s/>]|\Z)""", re.I)
-# Words in a class or id that mark a part of the page as something other than its text.
+# Words that mark a part of the page as something other than its text, if its class or id has no other words than these
+# and ones about layout: "share-buttons" marks one, "share-price" doesn't.
 MARKS = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|sidebar\w*|widgets?|footer|masthead|breadcrumbs?|"
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|sidebar\w*|widgets?|footer|masthead|breadcrumbs?|"
     r"cookies?|consent|gdpr|notices?|popup|modal|overlay|comments?|repl(?:y|ies)|disqus|share|sharing|social|related|"
-    r"newsletter|subscri\w*|signup|login|pagination|pager|toolbar|skip)(?![a-z])"
+    r"newsletter|subscri\w*|signup|login|pagination|pager|toolbar|skip"
+)
+LAYOUT = re.compile(
+    r"\d*|area|bar|block|body|bottom|box|buttons?|col|column|container|form|global|group|header|holder|icons?|inner|items?|js|left|links?|"
+    r"lists?|main|outer|page|panel|posts?|primary|right|row|secondary|section|site|slot|thread|to|top|unit|wrap|wrapper"
 )
 # Class names that say what a page has or shows, such as "has-sidebar", "page-with-menu" and "comments-open".
 STATES = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|without|no)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled)(?!\S)")
@@ -47,6 +53,15 @@ FORM_CONTENT = re.compile(r"<(/form|h1|nav|header|footer|article|main)(?=[\s/>])
 UNSURE, SURE = 1, 2  # marked by a name or form, which may be a wrapper's; marked by the kind of element
 
 
+def _names_other(value: str) -> bool:
+    """Whether a class or id attribute names a part of the page that isn't its text."""
+    names = [re.split(r"[-_]+", name) for name in STATES.sub("", value).split()]
+    return any(
+        any(MARKS.fullmatch(word) for word in words) and all(MARKS.fullmatch(word) or LAYOUT.fullmatch(word) for word in words)
+        for words in names
+    )
+
+
 def _marked(name: str, attributes: str, in_article: bool) -> int:
     """Whether an element begins a part of the page that isn't its main text, and how surely."""
     if name == "form":
@@ -60,7 +75,7 @@ def _marked(name: str, attributes: str, in_article: bool) -> int:
             return 0
         if key == "hidden" or (key == "role" and value in ROLES):
             return SURE
-        if key in ("class", "id") and MARKS.search(STATES.sub("", value)):
+        if key in ("class", "id") and _names_other(value):
             unsure = UNSURE
     return unsure
 
@@ -128,19 +143,33 @@ def read_blocks(html: str) -> list[tuple[str, float, bool, bool]]:
 
 
 def features(blocks: list[tuple[str, float, bool, bool]]) -> list[tuple[float, ...]]:
-    """The columns of ``block_labels.csv`` for each block."""
-    sizes = [(0, 0.0), *((len(text.split()), links) for text, links, _, _ in blocks), (0, 0.0)]
+    """The ``FEATURES`` of each block."""
+    return _with_neighbours([(len(text.split()), links, article, marked) for text, links, article, marked in blocks])
+
+
+def _with_neighbours(blocks: list[tuple[int, float, bool, bool]]) -> list[tuple[float, ...]]:
+    sizes = [(0, 0.0), *(block[:2] for block in blocks), (0, 0.0)]
     return [
         (*sizes[i + 1], *sizes[i], *sizes[i + 2], float(article), float(marked))
         for i, (_, _, article, marked) in enumerate(blocks)
     ]
 
 
-def train_tree(spark: SparkSession, labels_path: Path = BLOCK_LABELS) -> tuple | float:
+def labelled_blocks(path: Path) -> pd.DataFrame:
+    """The ``FEATURES`` of each block in a file of labelled pages, and whether it is ``main`` text."""
+    rows = []
+    for page in path.read_text().splitlines():
+        if not page.startswith("#"):
+            found = [re.fullmatch(r"(\d+)([Ll]?)(a?)(m?)([-+])", block).groups() for block in page.split()]
+            values = _with_neighbours([(int(n), {"L": 1.0, "l": 1 / 3, "": 0.0}[links], bool(a), bool(m)) for n, links, a, m, _ in found])
+            rows += [(*v, float(block[-1] == "+")) for v, block in zip(values, found, strict=True)]
+    return pd.DataFrame(rows, columns=[*FEATURES, "main"])
+
+
+def train_tree(spark: SparkSession, labels_path: Path = LABELLED_PAGES) -> tuple | float:
     """A decision tree fitted to the labelled blocks: ``(feature, threshold, left, right)``, or a leaf's class."""
-    table = pd.read_csv(labels_path)
-    names = [c for c in table.columns if c != "main"]
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(spark.createDataFrame(table.astype(float)))
+    table = spark.createDataFrame(labelled_blocks(labels_path).astype(float))
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table)
     model = DecisionTreeClassifier(labelCol="main", maxDepth=6, minInstancesPerNode=1, seed=1).fit(rows)
 
     def nodes(node) -> tuple | float:
