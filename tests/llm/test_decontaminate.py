@@ -3,7 +3,7 @@ import re
 from collections import Counter
 
 from tickflow.llm import jobs
-from tickflow.llm.decontaminate import find_leaks
+from tickflow.llm.decontaminate import block_slack, find_leaks, within_radius
 
 
 def words(text):
@@ -68,6 +68,28 @@ def test_passages_with_other_ends(spark):
     assert got == expected(texts, items) == {(i, i) for i in items}
 
 
+def test_index_finds_all_within_radius(spark):
+    draw = random.Random(6)
+    signed = lambda bits: bits - 2**64 if bits >= 2**63 else bits
+    items = {i: draw.getrandbits(64) for i in range(60)} | {60: 0, 61: 2**64 - 1}
+    flipped = lambda bits, n: bits ^ sum(1 << b for b in draw.sample(range(64), n))
+    windows = [flipped(bits, n) for bits in items.values() for n in (0, 15, 22, 23, 24)]
+    got = within_radius(
+        spark.createDataFrame([(9, signed(w)) for w in windows * 2], "n int, bits long"),
+        spark.createDataFrame([(i, 9 if i else 8, signed(bits)) for i, bits in items.items()], "item_id long, n int, bits long"), block_slack(75),
+    ).collect()
+    near = {(signed(w), i) for w in windows for i, bits in items.items() if i and (w ^ bits).bit_count() <= 23}
+    assert len(got) == len(near) and {(r.bits, r.item_id) for r in got} == near
+
+
+def test_repeated_rows(spark):
+    item = "one two three four five six seven eight nine ten"
+    documents = spark.createDataFrame([(1, f"so {item}"), (1, f"so {item}"), (1, "clean"), (2, "clean"), (None, item)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, item), (5, item), (6, item)], "item_id long, text string")
+    got = sorted((r.doc_id or 0, r.item_id, r.percent, r.start_word) for r in find_leaks(documents, benchmark).collect())
+    assert got == [(0, 5, 100, 0), (0, 6, 100, 0), (1, 5, 100, 1), (1, 6, 100, 1)]
+
+
 def test_reordered_passages(spark):
     draw = random.Random(5)
     prose = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
