@@ -13,6 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
+ANY_UTC = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])(?:\.[0-9]+)?"
+    r"(?:Z|([+-](?:[01][0-9]|2[0-3])):([0-5][0-9]))?\z"
+)
 TEXT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MICROS_PER_DAY = 86_400_000_000
 
@@ -35,6 +39,19 @@ def exact_utc_instant(text: Column) -> Column:
     return F.when(text.rlike(EXACT_UTC), instant)
 
 
+def any_utc_instant(text: Column) -> Column:
+    """The instant, cut to whole seconds, of a date and time with ``T`` or a space between them, else null.
+
+    A fraction and ``Z`` or an offset such as ``-02:00`` may follow; without
+    either the time is UTC.
+    """
+    part = lambda n: F.regexp_extract(text, ANY_UTC, n)
+    local = exact_utc_instant(F.concat(part(1), F.lit("T"), part(2), F.lit("Z")))
+    minutes = F.concat(F.substring(part(3), 1, 1), part(4)).try_cast("int")  # the hours' sign counts for them too
+    offset = F.coalesce(part(3).try_cast("int") * 3600 + minutes * 60, F.lit(0))
+    return F.timestamp_seconds(F.unix_seconds(local) - offset)
+
+
 def is_exact_utc_text(text: Column) -> Column:
     """True when ``text`` is exact ``yyyy-MM-ddTHH:mm:ssZ`` naming a real instant."""
     return F.coalesce(exact_utc_instant(text).isNotNull(), F.lit(False))

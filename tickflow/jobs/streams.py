@@ -24,9 +24,10 @@ from tickflow.jobs.notifications import ALERT_OUTPUT, start_notification_alerts
 from tickflow.jobs.quotes import publish_snapshot
 from tickflow.operators.alerts import DEFAULT_COIN, DEFAULT_THRESHOLD, DEFAULT_UNIT, alerts
 from tickflow.operators.curate import DEFAULT_COINS
-from tickflow.operators.ingest import deaggregate
+from tickflow.operators.ingest import dead_letters, deaggregate
 from tickflow.operators.landing import split_bodies, with_tick_fields
 from tickflow.operators.peaks import daily_peaks
+from tickflow.operators.replay import repaired
 from tickflow.operators.requests import ANSWER_COLUMNS, answer_requests
 from tickflow.plans.curate import curate_landing_lines, curate_objects
 from tickflow.session import run_folder
@@ -42,6 +43,7 @@ from tickflow.streaming.queries import (
     start_dead_letters,
     start_landing,
     start_outbox,
+    start_repaired,
     start_request_answers,
     start_sink,
 )
@@ -83,6 +85,28 @@ def ingest_stream(
     return read_landing(spark, landing).select("currency", "year", "month", "day", "value")
 
 
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None,
+    files_per_folder: int = 1,
+) -> DataFrame:
+    """Repair the stream's rejects, land those whose tick can be read, and file the rest as dead letters.
+
+    Every reject comes back with what became of it.  It is settled once, in a log
+    that both zones are filled from, so another run with the same ``work_dir``
+    lands nothing again.
+    """
+    root = work_dir or run_folder(spark, "dead_letter_replay")
+    settled = repaired(dead_letters(read_table_stream(spark, data_dir, "tick_stream", max_files_per_trigger)))
+    log = f"{root}/settled"
+    await_all(start_sink(settled, log, f"{root}/_checkpoints/settled"))
+    await_all(*start_repaired(
+        spark.readStream.schema(settled.schema).parquet(log), f"{root}/landing", f"{root}/errors", f"{root}/_checkpoints",
+        files_per_folder=files_per_folder,
+    ))
+    kept = [F.col(f"letter.{c}").alias(c) for c in ("partition_key", "arrival_ts", "error_type")]
+    return spark.read.schema(settled.schema).parquet(log).select(*kept, "recovered", "currency", "year", "month", "day", "value")
+
+
 def buffered_delivery(
     spark: SparkSession, data_dir: str, records_per_file: int = 1_000_000, max_files_per_trigger: int | None = None,
     work_dir: str | None = None, files_per_folder: int = 1,
@@ -197,12 +221,15 @@ def alert_outbox_stream(
 
 
 def max_price_request_stream(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None,
 ) -> DataFrame:
-    """Answer max-price requests as they arrive against a fixed snapshot of the curated table."""
-    root = run_folder(spark, "max_price_request_stream")
+    """Answer max-price requests as they arrive against the curated table as it is when the run starts.
+
+    With the ``work_dir`` of an earlier run, only requests that it hasn't answered are.
+    """
+    root = work_dir or run_folder(spark, "max_price_request_stream")
     # the table is fixed while the stream runs: reduce it once to daily peaks and store them
-    peaks_dir = f"{root}/daily_peaks"
+    peaks_dir = f"{run_folder(spark, 'max_price_request_stream')}/daily_peaks"
     daily_peaks(read_table(spark, data_dir, "curated_ticks")).write.parquet(peaks_dir)
     peaks = spark.read.parquet(peaks_dir)
     requests = read_table_stream(spark, data_dir, "price_requests", max_files_per_trigger)

@@ -147,6 +147,20 @@ def start_dead_letters(
     )
 
 
+def start_repaired(
+    settled: DataFrame, landing_root: str, errors_root: str, checkpoints: str, trigger: dict | None = None, files_per_folder: int = 1,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Land the recovered rejects of ``settled``, as :func:`tickflow.operators.replay.repaired` gives them, and file the others."""
+    check_apart(landing_root, errors_root)
+    lines = settled.where("recovered").select("value", *ingest.LANDING_PARTITIONS).withColumn("currency", coin_folder(F.col("currency")))
+    sink = {"trigger": trigger, "files_per_folder": files_per_folder}
+    return (
+        start_sink(lines, landing_root, f"{checkpoints}/landing", "text", ingest.LANDING_PARTITIONS, **sink),
+        start_sink(settled.where("not recovered").select("letter.*"), errors_root, f"{checkpoints}/errors",
+                   partition_by=ingest.DEAD_LETTER_PARTITIONS, **sink),
+    )
+
+
 def start_curate(
     ticks: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None, files_per_folder: int = 1
 ) -> StreamingQuery:
