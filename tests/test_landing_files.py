@@ -6,7 +6,7 @@ import pytest
 
 from tickflow.plans import files
 from tickflow.plans.curate import curate_objects
-from tickflow.plans.files import curate_files
+from tickflow.plans.files import curate_files, curate_notified_files
 from tickflow.sources.curated import restored_ticks
 from tickflow.sources.zones import keys_without_file, read_landing_objects
 
@@ -82,3 +82,47 @@ def test_files_are_curated_once(spark, tmp_path, monkeypatch):
     with pytest.raises(ValueError, match="already another table"):
         curate_files(spark, str(root), str(tmp_path / "elsewhere"), "ticks_of_files")
     spark.sql("DROP TABLE ticks_of_files")
+
+
+def test_only_named_files_are_curated(spark, tmp_path, monkeypatch):
+    root, table_dir, arrivals = tmp_path / "landing", str(tmp_path / "ticks"), str(tmp_path / "events")
+    objects = {
+        FOLDER.format("BTC", "a b+c"): TICK.format(1, "BTC", 1) * 3, FOLDER.format("ETH", "b.gz"): TICK.format(2, "ETH", 2), FOLDER.format("BTC", "empty"): "",
+        FOLDER.format("BTC", "text"): "no ticks", FOLDER.format("DOGE", "c"): TICK.format(3, "DOGE", 3), FOLDER.format("BTC", "unnamed"): TICK.format(9, "BTC", 4),
+        FOLDER.format("XRP", "later"): TICK.format(5, "XRP", 5),
+    }
+    land(root, objects)
+    schema = "event_id string, Records array<struct<s3: struct<bucket: struct<name: string>, object: struct<key: string>>>>"
+    notify = lambda *keys: spark.createDataFrame([("e", [((("b",), (key,)),) for key in keys])], schema).write.mode("append").parquet(arrivals)
+
+    def run():
+        events = spark.readStream.schema(schema).parquet(arrivals)
+        rows = curate_notified_files(events, str(root), table_dir, "notified_ticks").collect()
+        log = {r.object_key: (r.status, r.rows_added) for r in rows}
+        want = curate_objects(spark.createDataFrame([(k, objects[k]) for k, (status, _) in log.items() if status == "loaded"], "object_key string, body string"))
+        got = restored_ticks(spark.table("notified_ticks"))
+        assert len(log) == len(rows) and Counter(got.collect()) == Counter(want.collect()) and sum(n for _, n in log.values()) == got.count()
+        return {key.removeprefix("currency="): value for key, value in log.items()}
+
+    day = "/year=2024/month=03/day=05/"
+    named = FOLDER.format("BTC", "a+b%2Bc")
+    notify(named, named, None, FOLDER.format("ETH", "b.gz"), FOLDER.format("BTC", "empty"), FOLDER.format("BTC", ".."))
+    notify(FOLDER.format("BTC", "text"), FOLDER.format("DOGE", "c"), FOLDER.format("BTC", "gone"), "errors/x", "100%")
+    first = {
+        f"BTC{day}a b+c": ("loaded", 3), f"ETH{day}b.gz": ("loaded", 1), f"BTC{day}empty": ("loaded", 0), f"BTC{day}text": ("loaded", 0),
+        f"DOGE{day}c": ("skipped", 0), f"BTC{day}gone": ("missing", 0), f"BTC{day}..": ("missing", 0), "errors/x": ("skipped", 0), "100%": ("skipped", 0),
+    }
+    assert run() == first and run() == first
+
+    notify(named, FOLDER.format("XRP", "later"))
+    whole = files.move_files
+
+    def stopped(*args):
+        whole(*args)
+        raise OSError("stopped for this test, after the rows have reached the table")
+
+    monkeypatch.setattr(files, "move_files", stopped)
+    with pytest.raises(Exception, match="stopped for this test"):
+        run()
+    monkeypatch.setattr(files, "move_files", whole)
+    assert run() == first | {f"XRP{day}later": ("loaded", 1)}

@@ -14,7 +14,8 @@ from tickflow.operators.landing import data_objects, routable, with_tick_fields
 from tickflow.plans.curate import curate_objects
 from tickflow.sources.curated import append_curated, create_table, sync_partitions
 from tickflow.sources.files import file_exists, list_files, move_files
-from tickflow.sources.zones import stream_landing_objects
+from tickflow.sources.notifications import notified_keys
+from tickflow.sources.zones import open_named_files, stream_landing_objects
 from tickflow.streaming.queries import DEFAULT_TRIGGER, await_all
 
 LOG_SCHEMA = "object_key STRING, rows_added BIGINT"
@@ -67,3 +68,48 @@ def curate_files(
     if not file_exists(spark, f"{loads}/batches"):
         return empty
     return spark.read.schema(LOG_SCHEMA).parquet(f"{loads}/batches/*/log").unionAll(empty)
+
+
+def curate_notified_files(
+    events: DataFrame, source_dir: str, table_dir: str, table: str, coins: Iterable[str] = DEFAULT_COINS, trigger: dict | None = None,
+) -> DataFrame:
+    """Add the files of ``source_dir`` that a stream of notifications names to ``table``, opening no others.
+
+    Returns ``object_key, status, rows_added`` for each key ever named: ``loaded``,
+    ``missing`` if there was no such file, or ``skipped`` if it isn't a landing
+    file of ``coins``.  A key is looked at when it is first named; the streaming
+    state remembers it, and later notifications of it change nothing.
+
+    Batches are completed beside the table and then moved into place, as in
+    :func:`curate_files`, so a stopped call is taken up without losing or doubling
+    rows.  A table is loaded by one of the two, not by both.
+    """
+    spark, coins = events.sparkSession, list(coins)
+    loads = f"{table_dir.rstrip('/')}_notified"
+    create_table(spark, table, table_dir)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        ready = f"{loads}/batches/{batch_id}"
+        if file_exists(spark, f"{ready}/log/_SUCCESS"):
+            batch.write.format("noop").mode("overwrite").save()  # the state has yet to take in a finished batch's keys
+        else:
+            opened = open_named_files(batch, source_dir)
+            opened.write.mode("overwrite").parquet(f"{ready}/opened")
+            opened = spark.read.schema(opened.schema).parquet(f"{ready}/opened")
+            found = opened.where("status = 'loaded'").select("object_key", "body")
+            append_curated(curate_objects(found, coins), f"{ready}/rows", mode="overwrite")
+            log = opened.select("object_key", "status").join(rows_by_object(found, coins), "object_key", "left")
+            log.fillna(0, "rows_added").write.mode("overwrite").parquet(f"{ready}/log")
+        move_files(spark, f"{ready}/rows", table_dir, ".parquet")
+
+    keys = notified_keys(events).select(F.col("decoded_key").alias("object_key")).where("object_key is not null").dropDuplicates(["object_key"])
+    ours = F.col("object_key").rlike(CURATED_DATA_KEY) & F.regexp_extract("object_key", CURATED_DATA_KEY, 1).isin(coins)
+    await_all(
+        keys.withColumn("wanted", ours).writeStream.foreachBatch(load).option("checkpointLocation", f"{loads}/checkpoint")
+        .trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    )
+    sync_partitions(spark, table)
+    schema = "object_key STRING, status STRING, rows_added BIGINT"
+    if not file_exists(spark, f"{loads}/batches"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{loads}/batches/*/log")
