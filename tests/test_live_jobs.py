@@ -12,7 +12,7 @@ from tickflow.operators.peaks import daily_peaks
 from tickflow.plans.curate import curate_records
 from tickflow.sources.outputs import read_outbox
 from tickflow.sources.stream import consume
-from tickflow.sources.tables import read_table
+from tickflow.sources.tables import read_table, read_table_stream
 from tickflow.streaming.peaks import read_live_peaks, start_live_peaks
 from tickflow.streaming.queries import await_all
 
@@ -33,6 +33,11 @@ def test_live_peaks_match_a_batch(spark, medium_dir):
     assert by_day(streams.live_peaks(spark, medium_dir)) == peaks_in_batch(read_table(spark, medium_dir, "tick_stream"))
 
 
+def test_live_peaks_are_worked_out_by_many_tasks(spark, small_dir, tmp_path):
+    await_all(start_live_peaks(read_table_stream(spark, small_dir, "tick_stream"), str(tmp_path / "peaks"), str(tmp_path / "checkpoint")))
+    assert len(list((tmp_path / "peaks" / "batch=0").glob("part-*.parquet"))) > 1
+
+
 def test_live_peaks_only_rise_and_survive_restarts(spark, small_dir, tmp_path):
     records = read_table(spark, small_dir, "tick_stream")
     before = {}

@@ -13,6 +13,7 @@ from tickflow.operators.landing import routable, with_tick_fields
 from tickflow.operators.peaks import valid_amount
 from tickflow.streaming.queries import DEFAULT_TRIGGER
 
+FILES_PER_BATCH = 4
 PEAKS_SCHEMA = "base STRING, date DATE, peak FLOAT, peak_datetime TIMESTAMP"
 
 
@@ -37,7 +38,8 @@ def start_live_peaks(stream: DataFrame, peaks_dir: str, checkpoint: str, trigger
     peaks = counted.groupBy("base", "date").agg(*_best("price", "at"))
 
     def file_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{peaks_dir}/batch={batch_id}")  # a row per coin and day at most
+        # dealt anew into few files: coalescing would work out all peaks, and hold their state, in as few tasks
+        batch.repartition(FILES_PER_BATCH, "base", "date").write.mode("overwrite").parquet(f"{peaks_dir}/batch={batch_id}")
 
     return (
         peaks.writeStream.outputMode("update").foreachBatch(file_batch).option("checkpointLocation", checkpoint)
