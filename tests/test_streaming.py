@@ -104,6 +104,7 @@ def test_incremental_curation_is_grouping_independent(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(f"{one}/src")
     assert curate_increment(spark, f"{one}/src", f"{one}/t", f"{one}/ck") == (4, 4)
     assert curate_increment(spark, f"{one}/src", f"{one}/t", f"{one}/ck") == (0, 4)
+    assert curate_increment(spark, f"{one}/src", f"{one}/t", f"{one}/ck", rows_before=4) == (0, 4)
     many = str(tmp_path / "many")
     for row in rows:
         spark.createDataFrame([row], schema).write.mode("append").parquet(f"{many}/src")

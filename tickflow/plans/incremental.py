@@ -37,9 +37,14 @@ def curate_increment(
     checkpoint: str,
     coins: Iterable[str] = DEFAULT_COINS,
     schema: str = OBJECT_SCHEMA,
+    rows_before: int | None = None,
 ) -> tuple[int, int]:
-    """Run one incremental curation; return ``(rows_added, total_rows)``."""
-    before = table_rows(spark, table_dir)
+    """Run one incremental curation; return ``(rows_added, total_rows)``.
+
+    A caller that knows the table's rows from the run before gives them as
+    ``rows_before``, which saves counting them again.
+    """
+    before = table_rows(spark, table_dir) if rows_before is None else rows_before
     objects = spark.readStream.schema(schema).parquet(source_dir).select("object_key", "body")
     await_all(start_curate(curate_objects(objects, coins), table_dir, checkpoint))
     after = table_rows(spark, table_dir)
