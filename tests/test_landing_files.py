@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from tickflow.plans import files
 from tickflow.plans.curate import curate_objects
@@ -84,6 +85,20 @@ def test_files_are_curated_once(spark, tmp_path, monkeypatch):
     spark.sql("DROP TABLE ticks_of_files")
 
 
+def test_driver_keeps_no_file_names(spark, tmp_path, monkeypatch):
+    """New files are found without a file stream, whose driver remembers every name."""
+    monkeypatch.delattr(DataStreamReader, "load")
+    objects = {FOLDER.format(coin, f"{i}.gz"): TICK.format(i, coin, i) * (i % 3) for coin in ("BTC", "ETH") for i in range(5)}
+    land(tmp_path / "landing", objects)
+    run = lambda **kw: {r.object_key: r.rows_added for r in curate_files(spark, str(tmp_path / "landing"), str(tmp_path / "t"), "ticks_in_batches", **kw).collect()}
+    want = {key: body.count("{") for key, body in objects.items()}
+    assert run(coins=["BTC"]) == {key: n for key, n in want.items() if "=BTC" in key}
+    assert run(max_files_per_trigger=2) == run() == want
+    assert len(list((tmp_path / "t_loads" / "batches").iterdir())) == 4
+    assert spark.table("ticks_in_batches").count() == sum(want.values())
+    spark.sql("DROP TABLE ticks_in_batches")
+
+
 def test_only_named_files_are_curated(spark, tmp_path, monkeypatch):
     root, table_dir, arrivals = tmp_path / "landing", str(tmp_path / "ticks"), str(tmp_path / "events")
     objects = {

@@ -12,10 +12,11 @@ from tickflow.functions.records import split_objects
 from tickflow.operators.curate import DEFAULT_COINS
 from tickflow.operators.landing import data_objects, routable, with_tick_fields
 from tickflow.plans.curate import curate_objects
+from tickflow.session import run_folder
 from tickflow.sources.curated import append_curated, create_table, sync_partitions
 from tickflow.sources.files import file_exists, list_files, move_files
 from tickflow.sources.notifications import notified_keys
-from tickflow.sources.zones import open_named_files, stream_landing_objects
+from tickflow.sources.zones import landing_keys, open_named_files, read_named_objects
 from tickflow.streaming.queries import DEFAULT_TRIGGER, await_all
 
 LOG_SCHEMA = "object_key STRING, rows_added BIGINT"
@@ -31,7 +32,7 @@ def rows_by_object(objects: DataFrame, coins: Iterable[str] = DEFAULT_COINS) ->
 
 def curate_files(
     spark: SparkSession, source_dir: str, table_dir: str, table: str, coins: Iterable[str] = DEFAULT_COINS,
-    max_files_per_trigger: int | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Add the files of ``source_dir`` that no earlier call has read to ``table``; returns the load log.
 
@@ -43,31 +44,39 @@ def curate_files(
     of a batch of files are first completed there and then moved into place.  A
     call that was stopped is taken up where it ended: a finished batch isn't
     written again, only what is left of it is moved, so that no row is lost or
-    doubled.
+    doubled.  Tasks list the files and compare them with the log, so their number
+    doesn't burden the driver.  ``max_files_per_trigger`` bounds a batch; without
+    it, all new files are one.  Only one call at a time may load a table.
     """
     coins = list(coins)
     loads = f"{table_dir.rstrip('/')}_loads"
     create_table(spark, table, table_dir)
+    batches = []
+    while file_exists(spark, f"{loads}/batches/{len(batches)}/log/_SUCCESS"):
+        batches.append(f"{loads}/batches/{len(batches)}")
+    if batches and any(key.endswith(".parquet") for key, _ in list_files(spark, f"{batches[-1]}/rows")):  # a stopped call has left them
+        move_files(spark, f"{batches[-1]}/rows", table_dir, ".parquet")
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        ready = f"{loads}/batches/{batch_id}"
-        if not file_exists(spark, f"{ready}/log/_SUCCESS"):
-            append_curated(curate_objects(batch, coins), f"{ready}/rows", mode="overwrite")
-            rows_by_object(batch, coins).write.mode("overwrite").parquet(f"{ready}/log")
-        move_files(spark, f"{ready}/rows", table_dir, ".parquet")
+    def log() -> DataFrame:
+        paths = [f"{batch}/log" for batch in batches]
+        return spark.read.schema(LOG_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], LOG_SCHEMA)
 
-    objects = stream_landing_objects(spark, source_dir, max_files_per_trigger)
-    await_all(
-        objects.writeStream.foreachBatch(load).option("checkpointLocation", f"{loads}/checkpoint")
-        .trigger(**(trigger or DEFAULT_TRIGGER)).start()
-    )
+    run = run_folder(spark, "new-landing-files")
+    ours = F.col("object_key").rlike(CURATED_DATA_KEY) & F.regexp_extract("object_key", CURATED_DATA_KEY, 1).isin(coins)
+    landing_keys(spark, source_dir).where(ours).join(log(), "object_key", "left_anti").write.parquet(f"{run}/keys")
+    new = spark.read.schema("object_key STRING").parquet(f"{run}/keys")
+    count = new.count()
+    for start in range(0, count, max_files_per_trigger or max(count, 1)):
+        keys = new.join(log(), "object_key", "left_anti").limit(max_files_per_trigger) if max_files_per_trigger else new
+        read_named_objects(keys, source_dir).write.parquet(f"{run}/objects-{start}")
+        objects = spark.read.schema("object_key STRING, body STRING").parquet(f"{run}/objects-{start}")
+        ready = f"{loads}/batches/{len(batches)}"
+        append_curated(curate_objects(objects, coins), f"{ready}/rows", mode="overwrite")
+        rows_by_object(objects, coins).write.mode("overwrite").parquet(f"{ready}/log")
+        move_files(spark, f"{ready}/rows", table_dir, ".parquet")
+        batches.append(ready)
     sync_partitions(spark, table)
-    # Spark's file sources give no row for an empty file
-    empty = spark.createDataFrame([(key, 0) for key, size in list_files(spark, source_dir) if not size], LOG_SCHEMA)
-    empty = empty.where(F.col("object_key").rlike(CURATED_DATA_KEY) & F.regexp_extract("object_key", CURATED_DATA_KEY, 1).isin(coins))
-    if not file_exists(spark, f"{loads}/batches"):
-        return empty
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{loads}/batches/*/log").unionAll(empty)
+    return log()
 
 
 def curate_notified_files(
