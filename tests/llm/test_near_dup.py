@@ -1,12 +1,13 @@
 import re
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tickflow.llm import jobs
 from tickflow.llm.components import smallest_reachable
 from tickflow.llm.near_dup import near_duplicate_groups
-from tickflow.llm.shingles import shingle_hashes
+from tickflow.llm.shingles import ROWS_AT_ONCE, shingle_hashes, with_sketches
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -67,3 +68,15 @@ def test_small_rows(spark):
 def test_whole_table(spark, medium_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()}
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in jobs.near_duplicates(spark, medium_dir).collect()} == expected(texts)
+
+
+def test_sketches_of_a_large_batch_come_in_parts():
+    """A task holds the sketches of a few hundred texts at a time, however many rows Spark hands it at once."""
+    class Documents:
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, run, schema: run
+
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1200)), "text": [f"text {i}" if i % 7 else None for i in range(1200)]})
+    parts = list(with_sketches(Documents())(iter([batch, batch.slice(0, 0)])))
+    assert max(part.num_rows for part in parts) <= ROWS_AT_ONCE
+    assert [i for part in parts for i in part.column("doc_id").to_pylist()] == list(range(1200))

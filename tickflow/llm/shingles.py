@@ -89,16 +89,17 @@ def with_shingles(documents: DataFrame) -> DataFrame:
 def with_sketches(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, set_a, set_b, bits, bands``: size, 128-bit identity and sketch of each shingle set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
         for batch in batches:
-            rows = []
-            for text in batch.column("text").to_pylist():
-                hashes = shingle_hashes(text)
-                bits, bands = sketch(hashes) if len(hashes) else ([], [])
-                ids = [int(s.sum(dtype=np.uint64).astype(np.int64)) for s in (_mixed(hashes), _mixed(hashes ^ _BASE))]
-                rows.append((len(hashes), *ids, bits, bands))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "set_a", "set_b", "bits", "bands"])
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part, rows = batch.slice(start, ROWS_AT_ONCE), []
+                for text in part.column("text").to_pylist():
+                    hashes = shingle_hashes(text)
+                    bits, bands = sketch(hashes) if len(hashes) else ([], [])
+                    ids = [int(s.sum(dtype=np.uint64).astype(np.int64)) for s in (_mixed(hashes), _mixed(hashes ^ _BASE))]
+                    rows.append((len(hashes), *ids, bits, bands))
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "n_shingles", "set_a", "set_b", "bits", "bands"])
 
     return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_shingles long, set_a long, set_b long, bits array<long>, bands array<long>"
